@@ -24,7 +24,7 @@ SECTION_DATE_LABELS = [SHEET_MONTH, r"^\d{4}\s+Q\d$", YEAR_LABEL, DATETIME_LABEL
 
 def _first_of_month(year: Column, month: Column) -> Column:
     text = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lit("01"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def month_code_date(code: Column) -> Column:
@@ -50,7 +50,7 @@ def _label_month_date(label: Column) -> Column:
     # One space between year and month, month as 'Jan', then a locale-free parse.
     parts = F.split(F.regexp_replace(label, r"\s+", " "), " ")
     text = F.concat_ws(" ", parts.getItem(0), F.initcap(F.lower(parts.getItem(1))))
-    return F.try_to_date(text, F.lit("yyyy MMM"))
+    return F.try_to_date(text, "yyyy MMM")
 
 
 def _label_quarter_date(label: Column) -> Column:
@@ -83,7 +83,7 @@ def annual_date(label: Column) -> Column:
 def datetime_date(label: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` cut to its day, NULL when not a real date."""
     return F.when(label.rlike(DATETIME_LABEL),
-                  F.try_to_date(F.substring(label, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(label, 1, 10), "yyyy-MM-dd"))
 
 
 def csv_period_date(label: Column, freq: Column) -> Column:
