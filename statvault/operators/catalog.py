@@ -30,9 +30,14 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     Larger inputs are joined by shuffle, where adaptive execution splits a
     hot key (skew join) instead of loading one task with it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
+
+
+# Outcome of the size check per plan, so a job joining one catalog many times counts it once.
+_SMALL: dict = {}
 
 
 def validate_catalog(catalog: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ label column and its own code column through equi-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statvault.functions.files import file_ext
@@ -53,21 +53,24 @@ def _workbook_series(series: DataFrame) -> DataFrame:
     return series.where(F.col("_ext").isin(*WORKBOOK_SUFFIXES))
 
 
-def _series_cells(series: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells of each series' sheet: the named sheet, else the first (sheet_idx 0).
+def series_sheets(series: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each workbook series with the sheet_idx it reads: its named sheet, else the first.
 
-    Two equi-joins (by name and by index) rather than one join with an OR.
+    Joins against the small per-sheet table (one row per sheet of a file),
+    so every later step meets the cells through equi-joins on
+    (file_path, sheet_idx).
     """
-    cell_cols = [F.col("c.sheet_idx"), F.col("c.row_idx"), F.col("c.col_idx"), F.col("c.text")]
-    named = (series.where(F.col("sheet_name").isNotNull()).alias("s")
-             .join(cells.alias("c"), (F.col("s.file_path") == F.col("c.file_path"))
-                   & (F.col("s.sheet_name") == F.col("c.sheet_name")))
-             .select("s.*", *cell_cols))
-    first = (series.where(F.col("sheet_name").isNull()).alias("s")
-             .join(cells.where(F.col("sheet_idx") == 0).alias("c"),
-                   F.col("s.file_path") == F.col("c.file_path"))
-             .select("s.*", *cell_cols))
-    return named.unionByName(first)
+    sheets = cells.select("file_path", F.col("sheet_name").alias("_sheet"), "sheet_idx").distinct()
+    picked = series.join(sheets, on="file_path").where(
+        F.when(F.col("sheet_name").isNull(), F.col("sheet_idx") == 0)
+        .otherwise(F.col("sheet_name") == F.col("_sheet")))
+    return picked.drop("_sheet")
+
+
+def _series_cells(series: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells of each series' sheet (``series`` carries sheet_idx)."""
+    return series.join(cells.select("file_path", "sheet_idx", "row_idx", "col_idx", "text"),
+                       on=["file_path", "sheet_idx"])
 
 
 def locate_series_cell(series: DataFrame, cells: DataFrame) -> DataFrame:
@@ -78,11 +81,13 @@ def locate_series_cell(series: DataFrame, cells: DataFrame) -> DataFrame:
     so only matching cells meet the series.
     """
     wb = _workbook_series(series)
-    header = cells.where(F.col("row_idx") < HEADER_ROWS)
-    matches = (_series_cells(wb.where(F.col("code_name").isNotNull()), header)
-               .where(F.col("text") == F.col("code_name"))
+    header = cells.where(F.col("row_idx") < HEADER_ROWS).select(
+        "file_path", "sheet_idx", "row_idx", "col_idx", F.col("text").alias("code_name"))
+    sheeted = series_sheets(wb.where(F.col("code_name").isNotNull()), cells)
+    matches = (sheeted.join(header, on=["file_path", "sheet_idx", "code_name"])
                .groupBy(*SERIES_KEY)
-               .agg(F.min(F.struct("row_idx", "col_idx")).alias("_cell")))
+               .agg(F.min(F.struct("row_idx", "col_idx")).alias("_cell"),
+                    F.first("sheet_idx").alias("sheet_idx")))
     out = wb.join(matches, on=SERIES_KEY, how="left")
     return (out.withColumn("code_row", F.col("_cell.row_idx"))
             .withColumn("code_col", F.col("_cell.col_idx"))
@@ -98,27 +103,43 @@ def _labels(located: DataFrame, cells: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("text", "label")
 
 
+def label_sections(located: DataFrame, cells: DataFrame) -> DataFrame:
+    """Labels of every located series with the series-wide facts, in one window pass.
+
+    Adds ``is_datetime`` (any label below the code row is a datetime) and
+    ``cut_row`` (first non-NULL, non-date label after a date label; NULL
+    when there is none). A series holds one sheet's rows, so partitioning
+    by series keeps the window small.
+    """
+    labels = _labels(located, cells).withColumn(
+        "_is_date", F.coalesce(is_section_date(F.col("label")), F.lit(False)))
+    whole = Window.partitionBy(*SERIES_KEY)
+    before = whole.orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
+    seen_date = F.coalesce(F.max(F.col("_is_date").cast("int")).over(before), F.lit(0)) > 0
+    labels = labels.withColumn("_cuts", F.col("label").isNotNull() & ~F.col("_is_date")
+                               & seen_date)
+    is_dt = F.coalesce(F.col("label").rlike(DATETIME_LABEL), F.lit(False))
+    return (labels
+            .withColumn("is_datetime", F.max(is_dt.cast("int")).over(whole) > 0)
+            .withColumn("cut_row", F.min(F.when(F.col("_cuts"), F.col("row_idx"))).over(whole))
+            .drop("_cuts"))
+
+
+def _series_facts(located: DataFrame, cells: DataFrame) -> DataFrame:
+    facts = (label_sections(located, cells).groupBy(*SERIES_KEY)
+             .agg(F.max("is_datetime").alias("is_datetime"), F.min("cut_row").alias("cut_row")))
+    out = located.where(F.col("found")).join(facts, on=SERIES_KEY, how="left")
+    return out.withColumn("is_datetime", F.coalesce(F.col("is_datetime"), F.lit(False)))
+
+
 def detect_date_storage(located: DataFrame, cells: DataFrame) -> DataFrame:
     """Per located series: whether any label below the code row is a datetime."""
-    labels = _labels(located, cells)
-    flags = labels.groupBy(*SERIES_KEY).agg(
-        F.bool_or(F.coalesce(F.col("label").rlike(DATETIME_LABEL), F.lit(False)))
-        .alias("is_datetime"))
-    out = located.where(F.col("found")).join(flags, on=SERIES_KEY, how="left")
-    return out.withColumn("is_datetime", F.coalesce(F.col("is_datetime"), F.lit(False)))
+    return _series_facts(located, cells)
 
 
 def first_date_section(located: DataFrame, cells: DataFrame) -> DataFrame:
     """Per located series: cut_row, the first non-date label after a date label (or NULL)."""
-    labels = _labels(located, cells).withColumn(
-        "_is_date", F.coalesce(is_section_date(F.col("label")), F.lit(False)))
-    first_date = labels.groupBy(*SERIES_KEY).agg(
-        F.min(F.when(F.col("_is_date"), F.col("row_idx"))).alias("_first_date"))
-    cuts = (labels.join(first_date, on=SERIES_KEY)
-            .where(F.col("label").isNotNull() & ~F.col("_is_date")
-                   & (F.col("row_idx") > F.col("_first_date")))
-            .groupBy(*SERIES_KEY).agg(F.min("row_idx").alias("cut_row")))
-    return located.where(F.col("found")).join(cuts, on=SERIES_KEY, how="left")
+    return _series_facts(located, cells)
 
 
 def normalize_workbook(series: DataFrame, cells: DataFrame) -> DataFrame:
@@ -127,11 +148,7 @@ def normalize_workbook(series: DataFrame, cells: DataFrame) -> DataFrame:
     A series whose code is not found gives one code_not_found row.
     """
     located = locate_series_cell(series, cells)
-    storage = detect_date_storage(located, cells).select(*SERIES_KEY, "is_datetime")
-    cuts = first_date_section(located, cells).select(*SERIES_KEY, "cut_row")
-    found = (located.where(F.col("found"))
-             .join(storage, on=SERIES_KEY).join(cuts, on=SERIES_KEY))
-    labels = _labels(found, cells).where(
+    labels = label_sections(located, cells).where(
         F.col("cut_row").isNull() | (F.col("row_idx") < F.col("cut_row")))
     date = sheet_period_date(F.col("label"), F.col("freq"), F.col("is_datetime"))
     labels = labels.withColumn("date", date).where(F.col("date").isNotNull())

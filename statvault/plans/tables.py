@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statvault.sources.tables import read_table
+from statvault.sources.tables import read_table, spread
+
+# Tables whose rows carry whole response bodies; their parsing is spread over all cores.
+SPREAD = {"responses"}
 
 
 class Tables:
@@ -19,5 +22,6 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._cache[name] = spread(df) if name in SPREAD else df
         return self._cache[name]

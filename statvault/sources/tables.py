@@ -46,3 +46,17 @@ def scan_file_registry(registry: DataFrame, country: str | None = None,
                        sources: Iterable[str] | None = None) -> DataFrame:
     """File registry rows for a selection; the filters reach the Parquet scan."""
     return _filtered(registry, country, indicator, sources)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A table stored as a few large row groups scans as a few tasks; the JSON
+    parsing that follows is the costly step, so such input is dealt out
+    round-robin first. A large table already scans as many splits and is
+    left alone (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
