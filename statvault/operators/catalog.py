@@ -84,3 +84,28 @@ def with_catalog(df: DataFrame, catalog: DataFrame, drop: Iterable[str] = ()) ->
     df = df.drop(*drop)
     return df.join(small_side(catalog.select(*CATALOG_COLUMNS)), on=["country", "indicator"],
                    how="inner")
+
+
+# Reference SQL (DuckDB dialect) for the catalog checks.
+CATALOG_VALIDATE_REFERENCE_SQL = """
+WITH v AS (
+  SELECT country, category, indicator, list_filter([
+    CASE WHEN source IS NULL OR source NOT IN ('bls', 'fred', 'bea', 'ons') THEN 'bad_source' END,
+    CASE WHEN calc IS NULL OR calc NOT IN ('net', 'raw', 'wow', 'mom', '3m_avg', 'yoy', 'qoq')
+      THEN 'bad_calc' END,
+    CASE WHEN freq IS NULL OR freq NOT IN ('weekly', 'monthly', 'M', 'QSA', 'quarterly', 'annual')
+      THEN 'bad_freq' END,
+    CASE WHEN description IS NULL THEN 'no_description' END,
+    CASE WHEN source = 'bea' AND dataset IS NULL THEN 'no_dataset' END,
+    CASE WHEN source = 'bea' AND start_year IS NULL THEN 'no_start_year' END,
+    CASE WHEN source = 'bls' AND code_name IS NULL THEN 'no_code_name' END,
+    CASE WHEN source = 'bls' AND start_year IS NULL THEN 'no_start_year' END,
+    CASE WHEN source = 'fred' AND start_year IS NULL THEN 'no_start_year' END,
+    CASE WHEN source = 'fred' AND start_month IS NULL THEN 'no_start_month' END,
+    CASE WHEN source = 'ons' AND url IS NULL THEN 'no_url' END,
+    CASE WHEN source = 'ons' AND code_name IS NULL THEN 'no_code_name' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM catalog
+)
+SELECT country, category, indicator, violations, len(violations) = 0 AS valid FROM v
+"""

@@ -208,3 +208,93 @@ SELECT id, date, year, source, code, indicator, country, category, value,
        frequency, method, unit, description, processed
 FROM chosen
 """
+
+
+# Reference SQL (DuckDB dialect) for the other staging metrics, from one lag table.
+_LAGS_CTE = """
+WITH s AS (
+  SELECT *, year(date) * 12 + month(date) AS mi FROM staging
+), last_day AS (
+  SELECT country, indicator, method, mi, max(date) AS d FROM s GROUP BY ALL
+), pm AS (
+  SELECT s.country, s.indicator, s.method, s.mi, max(s.value) AS v
+  FROM s JOIN last_day l ON l.country = s.country AND l.indicator = s.indicator
+    AND l.method = s.method AND l.mi = s.mi AND l.d = s.date
+  GROUP BY ALL
+), lags AS (
+  SELECT s.id, s.date, s.value, s.mi, s.country, s.indicator, s.method,
+         m1.v AS v1, m2.v AS v2, m3.v AS v3, m12.v AS v12
+  FROM s
+  LEFT JOIN pm m1 ON m1.country = s.country AND m1.indicator = s.indicator
+    AND m1.method = s.method AND m1.mi = s.mi - 1
+  LEFT JOIN pm m2 ON m2.country = s.country AND m2.indicator = s.indicator
+    AND m2.method = s.method AND m2.mi = s.mi - 2
+  LEFT JOIN pm m3 ON m3.country = s.country AND m3.indicator = s.indicator
+    AND m3.method = s.method AND m3.mi = s.mi - 3
+  LEFT JOIN pm m12 ON m12.country = s.country AND m12.indicator = s.indicator
+    AND m12.method = s.method AND m12.mi = s.mi - 12
+)
+"""
+
+CALENDAR_LAG_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, CAST(v1 AS DECIMAL(20,4)) AS prev_month_value,
+       CAST(v12 AS DECIMAL(20,4)) AS prev_year_value FROM lags
+"""
+NET_CHANGE_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, CAST(value - v1 AS DOUBLE) AS net_change FROM lags
+"""
+PCT_CHANGE_MOM_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, (value - v1) * 100.0 / NULLIF(v1, 0) AS pct_change_mom FROM lags
+"""
+PCT_CHANGE_YOY_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, (value - v12) * 100.0 / NULLIF(v12, 0) AS pct_change_yoy FROM lags
+"""
+PCT_CHANGE_QOQ_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, (value - v3) * 100.0 / NULLIF(v3, 0) AS pct_change_qoq FROM lags
+"""
+THREE_MONTH_AVG_REFERENCE_SQL = _LAGS_CTE + """
+SELECT id, CAST((value + v1 + v2) AS DOUBLE) / 3 AS three_month_avg FROM lags
+"""
+FINAL_METRIC_REFERENCE_SQL = """
+SELECT id, method, prev_value, final_metric FROM (""" + MART_REFERENCE_SQL + """)
+"""
+PCT_CHANGE_WOW_REFERENCE_SQL = """
+WITH p AS (
+  SELECT a.id, max(b.value) AS v
+  FROM staging a LEFT JOIN staging b ON b.country = a.country
+    AND b.indicator = a.indicator AND b.method = a.method AND b.date = a.date - 7
+  GROUP BY a.id
+)
+SELECT s.id, (s.value - p.v) * 100.0 / NULLIF(p.v, 0) AS pct_change_wow
+FROM staging s JOIN p ON p.id = s.id
+"""
+
+
+def _prior_join_sql(months: int) -> str:
+    return f"""
+SELECT a.id, b.id AS prev_id, a.date, b.date AS prev_date, a.value, b.value AS prev_value
+FROM staging a LEFT JOIN staging b ON b.country = a.country AND b.indicator = a.indicator
+  AND b.method = a.method
+  AND year(b.date) * 12 + month(b.date) = year(a.date) * 12 + month(a.date) - {months}
+"""
+
+
+PRIOR_MONTH_JOIN_REFERENCE_SQL = _prior_join_sql(1)
+PRIOR_YEAR_JOIN_REFERENCE_SQL = _prior_join_sql(12)
+MART_FANOUT_AUDIT_REFERENCE_SQL = """
+WITH s AS (SELECT *, year(date) * 12 + month(date) AS mi FROM staging),
+c AS (SELECT country, indicator, method, mi, count(*) AS n FROM s GROUP BY ALL),
+r AS (
+  SELECT s.country, s.indicator, s.method,
+         greatest(coalesce(m.n, 0), 1) AS mm, greatest(coalesce(y.n, 0), 1) AS yy
+  FROM s
+  LEFT JOIN c m ON m.country = s.country AND m.indicator = s.indicator
+    AND m.method = s.method AND m.mi = s.mi - 1
+  LEFT JOIN c y ON y.country = s.country AND y.indicator = s.indicator
+    AND y.method = s.method AND y.mi = s.mi - 12
+)
+SELECT country, indicator, method, count(*) AS staging_rows, sum(mm) AS month_join_rows,
+       sum(yy) AS year_join_rows, sum(mm * yy) AS both_join_rows,
+       sum(mm * yy) - count(*) AS extra_rows
+FROM r GROUP BY ALL
+"""

@@ -61,3 +61,21 @@ def code_collision_report(catalog: DataFrame, staging: DataFrame, updates: DataF
     out = out.join(lost, on=["source", "code", "country", "frequency", "indicator"], how="left")
     return out.select("source", "code", "country", "frequency", "indicator", "indicators",
                       F.coalesce("lost_dates", F.lit(0)).cast("bigint").alias("lost_dates"))
+
+
+# Reference SQL (DuckDB dialect) for the staging reports.
+LATEST_OBSERVATION_REFERENCE_SQL = """
+SELECT country, indicator, code, date, value, processed FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, indicator, code
+    ORDER BY date DESC, value DESC, processed DESC NULLS LAST) AS rn
+  FROM staging WHERE value IS NOT NULL)
+WHERE rn = 1
+"""
+SERIES_COVERAGE_REFERENCE_SQL = """
+SELECT c.country, c.category, c.indicator, count(s.date) AS rows,
+       count(s.date) FILTER (WHERE s.value IS NULL) AS null_values,
+       min(s.date) AS first_date, max(s.date) AS last_date
+FROM catalog c LEFT JOIN staging s ON s.country = c.country AND s.category = c.category
+  AND s.indicator = c.indicator
+GROUP BY c.country, c.category, c.indicator
+"""

@@ -171,3 +171,35 @@ def latest_file_vintage(registry: DataFrame) -> DataFrame:
         F.col("load_at").desc(), F.col("file_path").asc(), F.col("id").asc())
     return (registry.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank").select(*REGISTRY_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) for the registry and download queries.
+RELEASE_FILE_CHECK_REFERENCE_SQL = """
+SELECT DISTINCT country, indicator, file_path, load_at,
+  NOT (contains(content_type, 'text/html') OR length = 0) AS passed,
+  CASE WHEN contains(content_type, 'text/html') THEN 'html'
+       WHEN length = 0 THEN 'empty' END AS reason
+FROM manifest
+"""
+LATEST_FILE_VINTAGE_REFERENCE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY indicator, code_name
+    ORDER BY load_at DESC NULLS LAST, file_path, id) AS rn FROM file_registry)
+WHERE rn = 1
+"""
+RELEASE_FILE_IDENTITY_REFERENCE_SQL = """
+SELECT url,
+  CASE WHEN contains(lower(url), 'format=csv') THEN 'csv'
+       WHEN contains(lower(url), '.xlsx') THEN 'xlsx'
+       WHEN contains(lower(url), '.xls') THEN 'xls' END AS format,
+  substr(md5(url), 1, 8) AS url_id
+FROM (SELECT url FROM manifest UNION SELECT url FROM catalog) WHERE url IS NOT NULL
+"""
+INGEST_RELEASE_FILES_REFERENCE_SQL = """
+SELECT DISTINCT m.file_path,
+  CASE WHEN contains(regexp_extract(m.file_path, '[^/]*$'), '.')
+       THEN lower(regexp_extract(m.file_path, '\\.[^./]*$')) END AS file_ext,
+  m.country, c.category, m.indicator, c.freq AS frequency, c.source, c.code_name, c.calc,
+  c.unit, c.sheet_name, c.description, m.etag, m.load_at
+FROM manifest m JOIN catalog c ON c.country = m.country AND c.indicator = m.indicator
+"""

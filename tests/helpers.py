@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 STAGING_DDL = ("id bigint, date date, year int, source string, code string, indicator string, "
                "value decimal(20,4), country string, category string, frequency string, "
@@ -33,6 +34,8 @@ def duck_from_parquet(root, names):
 
 
 def normalise(value):
+    if isinstance(value, Row):
+        return normalise(value.asDict(recursive=True))
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, Decimal):
