@@ -164,16 +164,16 @@ class IncrementalIngest:
             self._version("quarantine", batch_id))
         previous = self._previous("staging", batch_id)
         base = previous if previous is not None else self.initial
-        merged = staging.merge_latest(base.select(*staging.STAGING_COLUMNS),
-                                      jobs.staged_observations(obs))
+        merged = staging.merge_latest(base, jobs.staged_observations(obs), keep_vintage=True)
         merged.write.mode("overwrite").parquet(self._version("staging", batch_id))
         merged = self.spark.read.parquet(self._version("staging", batch_id))
         touched = (obs.where(F.col("reject_reason").isNull())
                    .select("country", "indicator", F.col("calc").alias("method")).distinct())
         old_mart = self._previous("mart", batch_id)
-        fresh = metrics.build_mart(merged.join(touched, on=metrics.SERIES, how="left_semi"))
+        current = merged.select(*staging.STAGING_COLUMNS)
+        fresh = metrics.build_mart(current.join(touched, on=metrics.SERIES, how="left_semi"))
         if old_mart is None:
-            mart = metrics.build_mart(merged)
+            mart = metrics.build_mart(current)
         else:
             mart = old_mart.join(touched, on=metrics.SERIES, how="left_anti").unionByName(fresh)
         mart.write.mode("overwrite").parquet(self._version("mart", batch_id))
@@ -190,7 +190,8 @@ class IncrementalIngest:
         """The newest version of ``table`` written by any batch so far."""
         versions = self.spark.read.parquet(self.run.table(table))
         last = versions.agg(F.max("batch_id")).first()[0]
-        return versions.where(F.col("batch_id") == last).drop("batch_id")
+        out = versions.where(F.col("batch_id") == last).drop("batch_id")
+        return out.drop(*staging.VINTAGE_COLUMNS) if table == "staging" else out
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
