@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statvault.functions.files import file_ext
 from statvault.functions.payloads import payload_checksum
-from statvault.operators.catalog import CATALOG_COLUMNS, with_catalog
+from statvault.operators.catalog import CATALOG_COLUMNS, small_side, with_catalog
 
 REGISTRY_COLUMNS = ["id", "file_path", "file_ext", "country", "category", "indicator", "frequency",
                     "source", "code_name", "calc", "unit", "sheet_name", "description", "etag",
@@ -30,9 +30,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def ingest_api_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Raw-store rows: each response with its catalog row, load time and checksum."""
-    rows = with_catalog(distinct_responses(responses).drop("source", "path"), catalog)
+def ingest_api_responses(responses: DataFrame, catalog: DataFrame,
+                         distinct: bool = True) -> DataFrame:
+    """Raw-store rows: each response with its catalog row, load time and checksum.
+
+    ``distinct=False`` leaves copies of a landed file in; callers whose next
+    step picks one row per key use it to skip a shuffle of whole bodies.
+    """
+    responses = distinct_responses(responses) if distinct else responses
+    rows = with_catalog(responses.drop("source", "path"), catalog)
     return rows.select("response_id", *CATALOG_COLUMNS, "body", "load_at",
                        payload_checksum(F.col("body")).alias("checksum"))
 
@@ -65,16 +71,35 @@ def raw_append_dedup(responses: DataFrame, store: DataFrame | None = None) -> Da
         "response_id", "country", "indicator", "source", "load_at", "checksum")
 
 
+def latest_raw_keys(raw_rows: DataFrame) -> DataFrame:
+    """(series, response_id, category, load_at) of the newest raw row per series.
+
+    Latest load_at, then larger response_id, then smaller category. Both
+    steps are aggregations over key columns only, combined map-side, so a
+    series holding a large share of all responses is no hot spot and no
+    body is shuffled.
+    """
+    keys = raw_rows.select(*RAW_SERIES, "load_at", "response_id", "category")
+    top = keys.groupBy(*RAW_SERIES).agg(F.max(F.struct("load_at", "response_id")).alias("_t"))
+    top = top.select(*RAW_SERIES, F.col("_t.load_at").alias("load_at"),
+                     F.col("_t.response_id").alias("response_id"))
+    on = [*RAW_SERIES, "load_at", "response_id"]
+    # Null code names are a value of the key here, so they match with <=>.
+    cond = [keys[c].eqNullSafe(top[c]) for c in on]
+    chosen = keys.join(small_side(top), cond, "left_semi")
+    return chosen.groupBy(*RAW_SERIES, "load_at", "response_id").agg(
+        F.min("category").alias("category"))
+
+
 def latest_raw_vintage(raw_rows: DataFrame) -> DataFrame:
-    """Newest raw row per (code_name, indicator, country, source).
+    """Newest raw row per (code_name, indicator, country, source), with all its columns.
 
-    Latest load_at, then larger response_id, then smaller category. A
-    top-1 window: Spark runs a partial top-1 before the shuffle.
+    The chosen keys are few (one per series); they are broadcast when their
+    size allows, so the rows with bodies are filtered in place.
     """
-    w = Window.partitionBy(*RAW_SERIES).orderBy(
-        F.col("load_at").desc(), F.col("response_id").desc(), F.col("category").asc())
-    return (raw_rows.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    picked = latest_raw_keys(raw_rows).select("response_id", "category")
+    out = raw_rows.join(small_side(picked), on=["response_id", "category"], how="left_semi")
+    return out.dropDuplicates(["response_id", "category"])
 
 
 def release_file_check(manifest: DataFrame) -> DataFrame:
@@ -203,3 +228,37 @@ SELECT DISTINCT m.file_path,
   c.unit, c.sheet_name, c.description, m.etag, m.load_at
 FROM manifest m JOIN catalog c ON c.country = m.country AND c.indicator = m.indicator
 """
+LATEST_RAW_VINTAGE_REFERENCE_SQL = """
+WITH raw AS (
+  SELECT DISTINCT r.response_id, c.code_name, r.indicator, r.country, c.source, c.category,
+         r.load_at
+  FROM responses r JOIN catalog c ON c.country = r.country AND c.indicator = r.indicator
+)
+SELECT code_name, indicator, country, source, response_id, category, load_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY code_name, indicator, country, source
+    ORDER BY load_at DESC, response_id DESC, category) AS rn FROM raw)
+WHERE rn = 1
+"""
+CHANGED_FILES_REFERENCE_SQL = """
+WITH offered AS (
+  SELECT DISTINCT m.country, c.category, m.indicator, m.file_path, m.load_at, m.etag,
+         c.source, c.code_name
+  FROM manifest m JOIN catalog c ON c.country = m.country AND c.indicator = m.indicator
+), stored AS (
+  SELECT source, code_name, indicator, file_path AS stored_path, etag AS stored_etag FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, code_name, indicator
+      ORDER BY load_at DESC NULLS LAST, id DESC) AS rn FROM file_registry)
+  WHERE rn = 1
+), present AS (
+  SELECT file_path FROM csv_files UNION SELECT file_path FROM sheet_cells
+)
+SELECT DISTINCT o.country, o.category, o.indicator, o.file_path, o.load_at, o.etag, s.stored_path,
+  CASE WHEN s.source IS NULL THEN 'new'
+       WHEN o.etag = s.stored_etag AND p.file_path IS NOT NULL THEN 'unchanged'
+       WHEN o.etag = s.stored_etag THEN 'missing'
+       ELSE 'changed' END AS status
+FROM offered o
+LEFT JOIN stored s ON s.source = o.source AND s.code_name = o.code_name
+  AND s.indicator = o.indicator
+LEFT JOIN present p ON p.file_path = s.stored_path
+"""

@@ -32,7 +32,7 @@ def _ts(value) -> F.Column:
 
 def classified_responses(t: Tables, catalog: DataFrame) -> DataFrame:
     """Raw-store rows (response and catalog row) with checksum, status and message."""
-    rows = vintages.ingest_api_responses(t.responses, catalog)
+    rows = vintages.ingest_api_responses(t.responses, catalog, distinct=False)
     status, message = status_columns(F.col("body"), F.col("source"))
     return rows.withColumn("status", status).withColumn("message", message)
 
@@ -43,7 +43,10 @@ def first_bodies_global(success: DataFrame) -> DataFrame:
     first = (success.groupBy("checksum")
              .agg(F.min(F.struct("load_at", "response_id", "category")).alias("_f"))
              .select(F.col("_f.response_id").alias("response_id")))
-    return success.join(first, on="response_id", how="left_semi")
+    stored = success.join(first, on="response_id", how="left_semi")
+    # Copies of one landed file share the response_id; the join's shuffle by
+    # response_id already groups them, so this needs no further exchange.
+    return stored.dropDuplicates(["response_id", "category"])
 
 
 def first_bodies_per_series(success: DataFrame) -> DataFrame:
@@ -53,8 +56,9 @@ def first_bodies_per_series(success: DataFrame) -> DataFrame:
     once = (success.groupBy(*series, "load_at")
             .agg(F.min("response_id").alias("response_id")))
     keyed = success.join(once, on=[*series, "load_at", "response_id"], how="left_semi")
+    keyed = keyed.dropDuplicates(["response_id", "category"])
     keyed = previous_in_series(keyed, series, ["load_at", "response_id"], "checksum",
-                               F.date_trunc("month", F.col("load_at")), out="_prev_checksum")
+                               F.date_trunc("day", F.col("load_at")), out="_prev_checksum")
     return (keyed.where(F.col("_prev_checksum").isNull()
                         | (F.col("_prev_checksum") != F.col("checksum")))
             .drop("_prev_checksum"))
@@ -160,7 +164,7 @@ def end_to_end(t: Tables, run: Run, country: str | None = None, indicator: str |
 def replay_export(t: Tables, run: Run) -> DataFrame:
     """Export the latest response of every series and latest file of every indicator
     as JSON records, one folder per country."""
-    raw = vintages.ingest_api_responses(t.responses, t.catalog)
+    raw = vintages.ingest_api_responses(t.responses, t.catalog, distinct=False)
     latest_api = vintages.latest_raw_vintage(raw).select(
         F.lit("api").alias("kind"), "country", "indicator", "source", "code_name",
         F.col("response_id").cast("string").alias("ref"), "load_at", "body")

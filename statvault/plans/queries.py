@@ -72,8 +72,8 @@ def scan_raw_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_raw_vintage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    rows = vintages.ingest_api_responses(t.responses, t.catalog)
-    return vintages.latest_raw_vintage(rows).select(
+    rows = vintages.ingest_api_responses(t.responses, t.catalog, distinct=False)
+    return vintages.latest_raw_keys(rows).select(
         *vintages.RAW_SERIES, "response_id", "category", "load_at")
 
 
