@@ -262,3 +262,34 @@ LEFT JOIN stored s ON s.source = o.source AND s.code_name = o.code_name
   AND s.indicator = o.indicator
 LEFT JOIN present p ON p.file_path = s.stored_path
 """
+
+
+def fetch_cadence(responses: DataFrame) -> DataFrame:
+    """Per landed series (country, indicator, source): how often it was fetched and
+    how many fetches brought nothing new.
+
+    responses counts distinct responses, distinct_bodies the distinct valid
+    contents among them, unchanged_refetches the difference (valid bodies
+    seen before), invalid_bodies those that are not JSON. Aggregations only,
+    combined map-side, so a series fetched very often is no hot spot.
+    """
+    rows = responses.select("response_id", "country", "indicator", "source", "load_at",
+                            payload_checksum(F.col("body")).alias("checksum"))
+    out = rows.groupBy("country", "indicator", "source").agg(
+        F.countDistinct("response_id").alias("responses"),
+        F.countDistinct("checksum").alias("distinct_bodies"),
+        F.countDistinct(F.when(F.col("checksum").isNull(), F.col("response_id")))
+        .alias("invalid_bodies"),
+        F.min("load_at").alias("first_load_at"), F.max("load_at").alias("last_load_at"))
+    return out.withColumn(
+        "unchanged_refetches",
+        F.col("responses") - F.col("invalid_bodies") - F.col("distinct_bodies"))
+
+
+# Reference SQL (DuckDB dialect) for the columns of fetch_cadence that do not depend
+# on JSON validity rules (which differ between engines for malformed text).
+FETCH_CADENCE_REFERENCE_SQL = """
+SELECT country, indicator, source, count(DISTINCT response_id) AS responses,
+       min(load_at) AS first_load_at, max(load_at) AS last_load_at
+FROM responses GROUP BY ALL
+"""

@@ -492,3 +492,7 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.revision_summary(_api_observations(spark, root))
+
+
+def fetch_cadence(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.fetch_cadence(_t(spark, root).responses)
