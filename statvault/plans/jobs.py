@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.functions.notes import FOOTNOTES_TYPE
 from statvault.operators import api, dispatch, files, metrics, quality, staging, vintages
-from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog
+from statvault.functions.payloads import payload_checksum
+from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
 from statvault.operators.status import status_columns
 from statvault.plans.store import Run
@@ -31,10 +33,17 @@ def _ts(value) -> F.Column:
 
 
 def classified_responses(t: Tables, catalog: DataFrame) -> DataFrame:
-    """Raw-store rows (response and catalog row) with checksum, status and message."""
-    rows = vintages.ingest_api_responses(t.responses, catalog, distinct=False)
+    """Raw-store rows (response and catalog row) with checksum, status and message.
+
+    The status is classified by the response's own source, before the
+    catalog join.
+    """
     status, message = status_columns(F.col("body"), F.col("source"))
-    return rows.withColumn("status", status).withColumn("message", message)
+    classified = (t.responses.withColumn("status", status).withColumn("message", message)
+                  .drop("path"))
+    rows = with_catalog(classified.drop("source"), catalog)
+    return rows.select("response_id", *CATALOG_COLUMNS, "body", "load_at",
+                       payload_checksum(F.col("body")).alias("checksum"), "status", "message")
 
 
 def first_bodies_global(success: DataFrame) -> DataFrame:
@@ -73,7 +82,9 @@ def fetch_stage(t: Tables, run: Run, catalog: DataFrame | None = None,
     the ingest summary. Returns ``raw`` and ``registry`` read back.
     """
     catalog = catalog if catalog is not None else t.catalog
-    rows = classified_responses(t, catalog)
+    # Parsed once and reused by every output below; spills to disk when large,
+    # and is recomputed from its lineage if an executor holding it is lost.
+    rows = classified_responses(t, catalog).persist(StorageLevel.MEMORY_AND_DISK)
     run.write(rows.where(F.col("status") != "success").select(
         "response_id", "country", "category", "indicator", "source", "status", "message",
         "load_at"), "rejected_responses")
@@ -89,6 +100,7 @@ def fetch_stage(t: Tables, run: Run, catalog: DataFrame | None = None,
     run.write(checked.where(~F.col("passed")), "rejected_downloads")
     statuses = rows.select("country", "indicator", "status")
     run.write(quality.ingest_summary(catalog, statuses, checked), "ingest_summary")
+    rows.unpersist()
     return {"raw": raw, "registry": registry}
 
 
@@ -200,10 +212,12 @@ def staged_observations(rows: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 def staging_rebuild(t: Tables, run: Run, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Rebuild staging in one batch from every stored vintage (newest vintage wins)."""
-    rows = all_observations(t.responses, t.catalog)
+    rows = all_observations(t.responses, t.catalog).persist(StorageLevel.MEMORY_AND_DISK)
     run.write(rows.where(F.col("reject_reason").isNotNull()), "quarantine")
     merged = staging.merge_latest(t.staging, staged_observations(rows, run_ts))
-    return run.write(merged, "staging")
+    out = run.write(merged, "staging")
+    rows.unpersist()
+    return out
 
 
 def catalog_rows(t: Tables) -> DataFrame:

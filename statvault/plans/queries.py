@@ -196,7 +196,7 @@ def api_period_to_date(spark: SparkSession, root: str) -> DataFrame:
     bea = r.where(F.col("source") == "bea").select(F.explode(
         parse_body(F.col("body"), "bea")["BEAAPI"]["Results"]["Data"]).alias("e"))
     bea = bea.select(F.lit("bea").alias("source"), F.col("e.TimePeriod").alias("period"))
-    out = bls.unionByName(bea).distinct()
+    out = bls.unionByName(bea).where(F.col("period").isNotNull()).distinct()
     return out.select("source", "period", periods.api_period_date(F.col("period")).alias("date"))
 
 
