@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from statvault.functions import files as file_fns
 from statvault.functions import periods
-from statvault.functions.notes import clean_footnotes
-from statvault.functions.payloads import is_json_object, parse_body, payload_checksum
-from statvault.functions.values import clean_value
+from statvault.functions import notes as note_fns
+from statvault.functions import payloads as payload_fns
+from statvault.functions.payloads import is_json_object, parse_body
+from statvault.functions import values as value_fns
 from statvault.operators import (api, catalog, dispatch, files, history, metrics, quality,
                                  reports, staging, status, vintages)
 from statvault.plans import jobs
@@ -55,9 +56,9 @@ def payload_contract(spark: SparkSession, root: str) -> DataFrame:
     return status.payload_contract(_t(spark, root).responses)
 
 
-def payload_checksum_of_responses(spark: SparkSession, root: str) -> DataFrame:
+def payload_checksum(spark: SparkSession, root: str) -> DataFrame:
     return (_t(spark, root).responses
-            .select("response_id", payload_checksum(F.col("body")).alias("checksum"))
+            .select("response_id", payload_fns.payload_checksum(F.col("body")).alias("checksum"))
             .dropDuplicates(["response_id"]))
 
 
@@ -220,7 +221,7 @@ def sheet_period_to_date(spark: SparkSession, root: str) -> DataFrame:
                          periods.datetime_date(x).alias("datetime_date"))
 
 
-def clean_value_by_route(spark: SparkSession, root: str) -> DataFrame:
+def clean_value(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     r = t.responses
     bls = r.where(F.col("source") == "bls").select(
@@ -243,25 +244,23 @@ def clean_value_by_route(spark: SparkSession, root: str) -> DataFrame:
     cells = t.sheet_cells.where(F.col("col_idx") > 0).select(F.lit("file").alias("route"),
                                                              F.col("text").alias("raw"))
     texts = bls.unionByName(fred).unionByName(bea).unionByName(csv).unionByName(cells).distinct()
-    outs = []
+    value = reason = None
     for route in ("bls", "fred", "bea_monthly", "bea_quarterly", "file"):
-        value, reason = clean_value(F.col("raw"), route)
-        outs.append(texts.where(F.col("route") == route).select(
-            "route", "raw", value.alias("value"), reason.alias("reject_reason")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        v, why = value_fns.clean_value(F.col("raw"), route)
+        test = F.col("route") == route
+        value = F.when(test, v) if value is None else value.when(test, v)
+        reason = F.when(test, why) if reason is None else reason.when(test, why)
+    return texts.select("route", "raw", value.alias("value"), reason.alias("reject_reason"))
 
 
-def clean_footnotes_of_responses(spark: SparkSession, root: str) -> DataFrame:
+def clean_footnotes(spark: SparkSession, root: str) -> DataFrame:
     r = _t(spark, root).responses.where(F.col("source") == "bls").dropDuplicates(["response_id"])
     r = r.where(is_json_object(F.col("body")))
     points = F.flatten(F.transform(parse_body(F.col("body"), "bls")["Results"]["series"],
                                    lambda s: s["data"]))
     rows = r.select("response_id", F.posexplode(points).alias("pos", "e"))
     return rows.select("response_id", F.col("pos").cast("int"),
-                       clean_footnotes(F.col("e.footnotes")).alias("footnotes"))
+                       note_fns.clean_footnotes(F.col("e.footnotes")).alias("footnotes"))
 
 
 # Normalisation ---------------------------------------------------------------
