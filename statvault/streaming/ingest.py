@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from statvault.functions.payloads import payload_checksum
-from statvault.operators import api, metrics, staging, vintages
+from statvault.operators import metrics, staging, vintages
 from statvault.operators.catalog import CATALOG_COLUMNS
 from statvault.plans import jobs
 from statvault.plans.store import Run

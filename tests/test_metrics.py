@@ -1,7 +1,5 @@
-import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import duck_bag, duck_from_parquet, spark_bag, staging_rows
 from statvault.operators import metrics
