@@ -12,21 +12,16 @@ def _get(v: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(v, path, kind)
 
 
-def status_columns(body: Column, source: Column) -> tuple[Column, Column]:
-    """(status, message) of a body: success, skipped, error or bad_payload.
-
-    bls: a status other than REQUEST_SUCCEEDED is an error, or a quota skip
-    when the first message mentions the daily threshold. fred: an error_code
-    member is an error. bea: a non-null BEAAPI.Results.Error is an error.
-    """
-    v = as_variant(body)
+def _classify(body: Column, source: Column, v: Column) -> Column:
+    """struct(status, message) from the body's parsed VARIANT ``v``."""
     bls_status = _get(v, "$.status")
     bls_first = _get(v, "$.message[0]")
     bls_failed = bls_status.isNull() | (bls_status != "REQUEST_SUCCEEDED")
     fred_error = _get(v, "$.error_code", "variant").isNotNull()
     bea_err = _get(v, "$.BEAAPI.Results.Error", "variant")
     bea_error = bea_err.isNotNull() & ~F.is_variant_null(bea_err)
-    status = (F.when(~is_json_object(body), F.lit("bad_payload"))
+    is_object = body.rlike(r"^\s*\{") & v.isNotNull()
+    status = (F.when(~is_object, F.lit("bad_payload"))
               .when((source == "bls") & bls_failed,
                     F.when(F.coalesce(bls_first.contains("daily threshold"), F.lit(False)),
                            F.lit("skipped")).otherwise(F.lit("error")))
@@ -37,7 +32,22 @@ def status_columns(body: Column, source: Column) -> tuple[Column, Column]:
                .when(source == "bls", bls_first)
                .when(source == "fred", _get(v, "$.error_message"))
                .when(source == "bea", _get(v, "$.BEAAPI.Results.Error.APIErrorDescription")))
-    return status, message
+    return F.struct(status.alias("status"), message.alias("message"))
+
+
+def status_columns(body: Column, source: Column) -> tuple[Column, Column]:
+    """(status, message) of a body: success, skipped, error or bad_payload.
+
+    bls: a status other than REQUEST_SUCCEEDED is an error, or a quota skip
+    when the first message mentions the daily threshold. fred: an error_code
+    member is an error. bea: a non-null BEAAPI.Results.Error is an error.
+    The body is parsed once and bound to a lambda variable, so the many
+    lookups share one parse even where Spark does not share repeated
+    expressions (filters).
+    """
+    classified = F.transform(F.array(as_variant(body)),
+                             lambda v: _classify(body, source, v))[0]
+    return classified["status"], classified["message"]
 
 
 def response_status(responses: DataFrame) -> DataFrame:

@@ -49,9 +49,13 @@ def first_per_body(responses: DataFrame, tie: list[str] | None = None) -> DataFr
     Returns checksum, response_id and the other ordering columns.
     """
     order = ["load_at", "response_id", *(tie or [])]
-    keyed = (responses.select(*order, payload_checksum(F.col("body")).alias("checksum"))
-             .where(F.col("checksum").isNotNull()))
-    first = keyed.groupBy("checksum").agg(F.min(F.struct(*order)).alias("_f"))
+    keyed = responses.select(*order, payload_checksum(F.col("body")).alias("checksum"))
+    # Invalid bodies (NULL checksum) are dropped through the aggregate rather
+    # than a filter, which Spark would push below the projection and so hash
+    # every body twice.
+    valid = F.col("checksum").isNotNull()
+    first = keyed.groupBy("checksum").agg(F.min(F.when(valid, F.struct(*order))).alias("_f"))
+    first = first.where(F.col("_f").isNotNull())
     return first.select("checksum", *[F.col(f"_f.{c}").alias(c) for c in order])
 
 
