@@ -27,10 +27,15 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "statvault") -> SparkSession:
-    """Return a session with the settings above (used by the command line and tests)."""
+                  app_name: str = "statvault", driver_memory: str = "8g") -> SparkSession:
+    """Return a session with the settings above (used by the command line and tests).
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs the
+    tasks; it only applies when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

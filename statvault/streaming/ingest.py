@@ -24,6 +24,7 @@ from statvault.operators.catalog import CATALOG_COLUMNS
 from statvault.plans import jobs
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
+from statvault.sources.tables import spread
 
 RESPONSES_SCHEMA = ("response_id bigint, country string, indicator string, source string, "
                     "path string, body string, load_at timestamp")
@@ -155,7 +156,7 @@ class IncrementalIngest:
         return _read_or_none(self.spark, self._version(table, batch_id - 1))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         rows = vintages.ingest_api_responses(batch, self.catalog)
         rows.write.mode("overwrite").parquet(self._version("raw", batch_id))
         obs = jobs.all_observations(batch, self.catalog)
