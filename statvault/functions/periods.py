@@ -22,7 +22,8 @@ DATETIME_LABEL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 SECTION_DATE_LABELS = [SHEET_MONTH, r"^\d{4}\s+Q\d$", YEAR_LABEL, DATETIME_LABEL]
 
 
-def _first_of_month(year: Column, month: Column) -> Column:
+def first_of_month(year: Column, month: Column) -> Column:
+    """First day of (year, month); NULL when that is no date (never an error)."""
     text = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lit("01"))
     return F.try_to_date(text, "yyyy-MM-dd")
 
@@ -31,14 +32,14 @@ def month_code_date(code: Column) -> Column:
     """``YYYYMm`` / ``YYYYMmm`` with month 1-12 to the month's first day, else NULL."""
     year = F.regexp_extract(code, MONTH_CODE, 1)
     month = F.regexp_extract(code, MONTH_CODE, 2).try_cast("int")
-    return F.when(code.rlike(MONTH_CODE) & month.between(1, 12), _first_of_month(year, month))
+    return F.when(code.rlike(MONTH_CODE) & month.between(1, 12), first_of_month(year, month))
 
 
 def quarter_code_date(code: Column) -> Column:
     """``YYYYQn`` to the first day of the quarter's last month (2020Q1 is 2020-03-01)."""
     year = F.regexp_extract(code, QUARTER_CODE, 1)
     quarter = F.regexp_extract(code, QUARTER_CODE, 2).try_cast("int")
-    return F.when(code.rlike(QUARTER_CODE), _first_of_month(year, quarter * 3))
+    return F.when(code.rlike(QUARTER_CODE), first_of_month(year, quarter * 3))
 
 
 def api_period_date(code: Column) -> Column:
@@ -56,11 +57,11 @@ def _label_month_date(label: Column) -> Column:
 def _label_quarter_date(label: Column) -> Column:
     year = F.regexp_extract(label, r"^(\d{4})", 1)
     quarter = F.regexp_extract(label, r"Q([1-4])$", 1).try_cast("int")
-    return _first_of_month(year, quarter * 3 - 2)
+    return first_of_month(year, quarter * 3 - 2)
 
 
 def _label_year_date(label: Column) -> Column:
-    return _first_of_month(label, F.lit(1))
+    return first_of_month(label, F.lit(1))
 
 
 def csv_monthly_date(label: Column) -> Column:

@@ -44,10 +44,6 @@ def successful_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_catalog(ok, catalog)
 
 
-def _route(matched: DataFrame, source: str, freq: str) -> DataFrame:
-    return matched.where((F.col("source") == source) & (F.col("freq") == freq))
-
-
 def route_of(source: Column, freq: Column) -> Column:
     """Name of the built-in route for a catalog (source, freq), else NULL."""
     out = None

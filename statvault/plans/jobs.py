@@ -219,6 +219,3 @@ def staging_rebuild(t: Tables, run: Run, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     rows.unpersist()
     return out
 
-
-def catalog_rows(t: Tables) -> DataFrame:
-    return t.catalog.select(*CATALOG_COLUMNS)

@@ -343,7 +343,8 @@ def within_window(rows: DataFrame, run_date) -> DataFrame:
     year = F.year("date")
     yearly = ((F.col("start_year").isNull() | (year >= F.col("start_year")))
               & (year <= F.year(run_date)))
-    start = F.make_date(F.col("start_year"), F.coalesce(F.col("start_month"), F.lit(1)), F.lit(1))
+    start = periods.first_of_month(F.col("start_year").cast("string"),
+                                   F.coalesce(F.col("start_month"), F.lit(1)))
     fred = ((F.col("start_year").isNull() | (F.col("date") >= start))
             & (F.col("date") <= run_date))
     keep = (F.when(F.col("source").isin("bls", "bea"), yearly)

@@ -92,3 +92,24 @@ def test_dispatch_accounts_for_every_element(spark, data_dir):
     summary = queries.parse_summary(spark, root)
     total = summary.agg(F.sum("rows")).first()[0]
     assert total == queries.normalize_dispatch(spark, root).count()
+
+
+def test_observation_window_brute_force(spark, data_dir):
+    root = f"{data_dir}/odd"
+    t = Tables(spark, root)
+    kept = jobs.all_observations(t.responses, t.catalog).where(F.col("reject_reason").isNull())
+    run_date = dt.date(2026, 6, 30)
+    want = set()
+    for r in kept.collect():
+        d, y0, m0 = r["date"], r["start_year"], r["start_month"]
+        if r["source"] in ("bls", "bea"):
+            ok = (y0 is None or d.year >= y0) and d.year <= run_date.year
+        elif r["source"] == "fred":
+            ok = (y0 is None or d >= dt.date(y0, m0 or 1, 1)) and d <= run_date
+        else:
+            ok = True
+        if ok:
+            want.add((r["response_id"], r["category"], r["pos"]))
+    got = {(r["response_id"], r["category"], r["pos"])
+           for r in queries.within_window(kept, run_date).collect()}
+    assert got == want
