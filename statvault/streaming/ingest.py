@@ -59,9 +59,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def start_raw_store(spark: SparkSession, landing: str, run: Run, name: str = "responses"):
     """Start the two queries of the raw store: stored bodies and every sighting."""
     stream = read_landed(spark, landing, name, RESPONSES_SCHEMA)
-    keyed = (stream.withColumn("checksum", payload_checksum(F.col("body")))
-             .where(F.col("checksum").isNotNull()))
-    stored = (keyed.dropDuplicates(["checksum"])
+    keyed = stream.withColumn("checksum", payload_checksum(F.col("body")))
+    # De-duplicate first, then drop invalid bodies (NULL checksum): a filter
+    # placed before would be pushed below the projection and hash twice.
+    stored = (keyed.dropDuplicates(["checksum"]).where(F.col("checksum").isNotNull())
               .writeStream.format("parquet").outputMode("append")
               .option("path", run.table("raw_store"))
               .option("checkpointLocation", run.table("_checkpoints/raw_store"))
