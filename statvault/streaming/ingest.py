@@ -135,50 +135,75 @@ def stream_file_registry(spark: SparkSession, root: str) -> DataFrame:
 class IncrementalIngest:
     """Micro-batch merge of landed responses into staging and the mart.
 
-    Per batch: matched responses are appended to the raw store, parsed,
-    rejects quarantined, kept observations merged into the previous staging
-    version (newest vintage wins per key) and the mart rows of the touched
-    series rebuilt. Outputs of batch ``n`` live in folders named ``n``.
+    Per batch: matched responses are appended to the raw store, parsed and
+    rejects quarantined. Staging is kept as an append-only change log: the
+    batch writes only its newest observation per key, with that vintage, and
+    the current staging is the newest-vintage merge of the initial table
+    and the log (merge-on-read). The mart rows of the series the batch
+    touched are rebuilt from that merge and logged too. A batch's cost
+    grows with the batch and the touched series, not with the whole table.
+    Outputs of batch ``n`` live in folders named ``batch_id=n``; a retried
+    batch overwrites only its own.
     """
 
     def __init__(self, spark: SparkSession, catalog: DataFrame, initial_staging: DataFrame,
                  run: Run) -> None:
         self.spark = spark
         self.catalog = catalog.select(*CATALOG_COLUMNS)
-        self.initial = initial_staging
+        self.initial = initial_staging.select(*staging.STAGING_COLUMNS)
         self.run = run
 
     def _version(self, table: str, batch_id: int) -> str:
         return self.run.table(f"{table}/batch_id={batch_id}")
 
-    def _previous(self, table: str, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return _read_or_none(self.spark, self._version(table, batch_id - 1))
+    def _log(self, table: str, upto: int | None = None) -> DataFrame | None:
+        log = _read_or_none(self.spark, self.run.table(table))
+        if log is not None and upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        return log
+
+    def staging(self, series: DataFrame | None = None, upto: int | None = None) -> DataFrame:
+        """Current staging (optionally only some series, as of batch ``upto``)."""
+        base = self.initial
+        log = self._log("staging_log", upto)
+        if series is not None:
+            base = base.join(series, on=metrics.SERIES, how="left_semi")
+            log = log.join(series, on=metrics.SERIES, how="left_semi") if log is not None else None
+        if log is None:
+            return base
+        logged = log.select(
+            *[c for c in staging.STAGING_COLUMNS if c != "id"],
+            F.col("vintage_load_at").alias("load_at"),
+            F.col("vintage_response_id").alias("response_id"),
+            F.col("vintage_pos").alias("pos"))
+        return staging.merge_latest(base, logged)
+
+    def mart(self) -> DataFrame:
+        """Current mart: each series from the last batch that touched it, else rebuilt."""
+        log = self._log("mart_log")
+        if log is None:
+            return metrics.build_mart(self.initial)
+        last = log.groupBy(*metrics.SERIES).agg(F.max("batch_id").alias("batch_id"))
+        logged = log.join(last, on=[*metrics.SERIES, "batch_id"], how="left_semi")
+        untouched = self.initial.join(last, on=metrics.SERIES, how="left_anti")
+        return (logged.drop("batch_id")
+                .unionByName(metrics.build_mart(untouched)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         rows = vintages.ingest_api_responses(batch, self.catalog)
         rows.write.mode("overwrite").parquet(self._version("raw", batch_id))
-        obs = jobs.all_observations(batch, self.catalog)
-        obs = obs.persist()
+        obs = jobs.all_observations(batch, self.catalog).persist()
         obs.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             self._version("quarantine", batch_id))
-        previous = self._previous("staging", batch_id)
-        base = previous if previous is not None else self.initial
-        merged = staging.merge_latest(base, jobs.staged_observations(obs), keep_vintage=True)
-        merged.write.mode("overwrite").parquet(self._version("staging", batch_id))
-        merged = self.spark.read.parquet(self._version("staging", batch_id))
+        empty = self.initial.where(F.lit(False))
+        winners = staging.merge_latest(empty, jobs.staged_observations(obs), keep_vintage=True)
+        winners.write.mode("overwrite").parquet(self._version("staging_log", batch_id))
         touched = (obs.where(F.col("reject_reason").isNull())
                    .select("country", "indicator", F.col("calc").alias("method")).distinct())
-        old_mart = self._previous("mart", batch_id)
-        current = merged.select(*staging.STAGING_COLUMNS)
-        fresh = metrics.build_mart(current.join(touched, on=metrics.SERIES, how="left_semi"))
-        if old_mart is None:
-            mart = metrics.build_mart(current)
-        else:
-            mart = old_mart.join(touched, on=metrics.SERIES, how="left_anti").unionByName(fresh)
-        mart.write.mode("overwrite").parquet(self._version("mart", batch_id))
+        current = self.staging(touched, upto=batch_id)
+        metrics.build_mart(current).write.mode("overwrite").parquet(
+            self._version("mart_log", batch_id))
         obs.unpersist()
         batch.unpersist()
 
@@ -188,16 +213,10 @@ class IncrementalIngest:
                 .option("checkpointLocation", self.run.table("_checkpoints/ingest"))
                 .trigger(availableNow=True).start())
 
-    def latest(self, table: str = "staging") -> DataFrame:
-        """The newest version of ``table`` written by any batch so far."""
-        versions = self.spark.read.parquet(self.run.table(table))
-        last = versions.agg(F.max("batch_id")).first()[0]
-        out = versions.where(F.col("batch_id") == last).drop("batch_id")
-        return out.drop(*staging.VINTAGE_COLUMNS) if table == "staging" else out
-
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     job = IncrementalIngest(spark, t.catalog, t.staging, Run(spark, "incremental_ingest"))
     _run_to_end(job.start(root))
-    return job.latest().select(*[c for c in staging.STAGING_COLUMNS if c != "id"])
+    current = Run(spark, "incremental_ingest_staging").write(job.staging(), "staging")
+    return current.select(*[c for c in staging.STAGING_COLUMNS if c != "id"])
