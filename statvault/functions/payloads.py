@@ -10,8 +10,8 @@ BLS_DATA = ("struct<year: string, period: string, periodName: string, latest: st
             f"value: string, footnotes: array<{FOOTNOTE}>>")
 BLS_SCHEMA = ("status string, responseTime long, message array<string>, "
               f"Results struct<series: array<struct<seriesID: string, data: array<{BLS_DATA}>>>>")
-FRED_SCHEMA = ("error_code string, error_message string, "
-               "observations array<struct<date: string, value: string>>")
+FRED_DATA = "struct<date: string, value: string>"
+FRED_SCHEMA = f"error_code string, error_message string, observations array<{FRED_DATA}>"
 BEA_DATA = "struct<SeriesCode: string, TimePeriod: string, DataValue: string, NoteRef: string>"
 BEA_SCHEMA = (f"BEAAPI struct<Results: struct<Data: array<{BEA_DATA}>, "
               "Notes: array<struct<NoteRef: string, NoteText: string>>, "

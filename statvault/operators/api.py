@@ -33,15 +33,23 @@ ROUTES = {
 }
 
 
-def successful_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Responses with status success, once per response and matching catalog row.
-
-    The response's own source, country and indicator pick the catalog rows;
-    the catalog's source, code and method then describe the series.
+def matched_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Responses joined to every catalog row of their country and indicator, with status.
+
+    The response's own source is kept as ``_resp_source`` and its status as
+    ``_status``; the catalog's source, code and method describe the series.
+    The parsers below use only rows whose status is success. The status is a
+    projected column, not a filter: Spark pushes filters down to the scan,
+    which would run the JSON parsing before the input is spread over tasks.
     """
     status, _ = status_columns(F.col("body"), F.col("source"))
-    ok = responses.where(status == "success").drop("source", "path")
-    return with_catalog(ok, catalog)
+    rows = (responses.drop("path").withColumn("_status", status)
+            .withColumnRenamed("source", "_resp_source"))
+    return with_catalog(rows, catalog)
+
+
+def _ok(df: DataFrame) -> Column:
+    return F.col("_status") == "success" if "_status" in df.columns else F.lit(True)
 
 
 def route_of(source: Column, freq: Column) -> Column:
@@ -53,101 +61,112 @@ def route_of(source: Column, freq: Column) -> Column:
     return out
 
 
-_ELEMENT = ("struct<pos:int, date:date, period_ok:boolean, raw:string, "
-            f"footnotes:{FOOTNOTES_TYPE}>")
-
-
-def _element(pos: Column, date: Column, raw: Column, footnotes: Column | None = None) -> Column:
-    notes = footnotes if footnotes is not None else F.lit(None).cast(FOOTNOTES_TYPE)
-    return F.struct(pos.cast("int").alias("pos"), date.alias("date"),
-                    date.isNotNull().alias("period_ok"), raw.alias("raw"),
-                    notes.cast(FOOTNOTES_TYPE).alias("footnotes"))
-
+# Common shape of an observation element across providers: two period parts,
+# the value text and the footnotes (labour statistics only).
+ELEMENT = ("struct<k1:string, k2:string, v:string, "
+           "notes:array<struct<code:string,text:string>>>")
 
-def _bls_elements(parsed: Column) -> Column:
-    # Every series' data in series then data order, numbered before filtering.
-    points = F.flatten(F.transform(parsed["Results"]["series"], lambda s: s["data"]))
-    numbered = F.transform(points, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
-    monthly = F.filter(numbered, lambda x: x["e"]["period"].startswith("M"))
-    return F.transform(monthly, lambda x: _element(
-        x["i"], month_code_date(F.concat(x["e"]["year"], x["e"]["period"])), x["e"]["value"],
-        clean_footnotes(x["e"]["footnotes"])))
 
+def _zip(n: Column, k1: Column, k2: Column | None, v: Column, notes: Column | None) -> Column:
+    """The provider's element fields, position-aligned, as an array of ELEMENT.
 
-def _fred_elements(parsed: Column) -> Column:
-    return F.transform(parsed["observations"], lambda e, i: _element(
-        i, F.try_to_date(e["date"], "yyyy-MM-dd"), e["value"]))
-
-
-def _bea_monthly_elements(parsed: Column, code_name: Column) -> Column:
-    data = parsed["BEAAPI"]["Results"]["Data"]
-    numbered = F.transform(data, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
-    kept = F.filter(numbered, lambda x: (x["e"]["SeriesCode"] == code_name)
-                    & x["e"]["TimePeriod"].contains("M"))
-    return F.transform(kept, lambda x: _element(
-        x["i"], month_code_date(x["e"]["TimePeriod"]), x["e"]["DataValue"]))
+    Built from field extractions and ``arrays_zip``, so no per-element
+    lambda runs on the hot path.
+    """
+    empty = F.array_repeat(F.lit(None).cast("string"), F.size(n))
+    no_notes = F.array_repeat(F.lit(None).cast("array<struct<code:string,text:string>>"),
+                              F.size(n))
+    zipped = F.arrays_zip(k1, k2 if k2 is not None else empty, v,
+                          notes if notes is not None else no_notes)
+    return zipped.cast(f"array<{ELEMENT}>")
 
 
-def _bea_quarterly_elements(parsed: Column) -> Column:
-    data = parsed["BEAAPI"]["Results"]["Data"]
-    return F.transform(data, lambda e, i: _element(
-        i, quarter_code_date(e["TimePeriod"]), e["DataValue"]))
+# Missing-value token set of each route's value texts.
+VALUE_ROUTES = {"bls_monthly": "bls", "fred_monthly": "fred", "fred_weekly": "fred",
+                "bea_monthly": "bea_monthly", "bea_quarterly": "bea_quarterly"}
 
 
-def _one_reject(reason: str) -> Column:
-    return F.array(F.struct(F.lit(None).cast("int").alias("pos"),
-                            F.lit(None).cast("date").alias("date"),
-                            F.lit(False).alias("period_ok"), F.lit(None).cast("string").alias("raw"),
-                            F.lit(None).cast(FOOTNOTES_TYPE).alias("footnotes"),
-                            F.lit(reason).alias("reason")))
+def _finish(exploded: DataFrame) -> DataFrame:
+    """Observation rows: period checked first, then the value, by route."""
+    r = F.col("_route")
+    value = reason = None
+    for name, token_route in VALUE_ROUTES.items():
+        v, why = clean_value(F.col("_raw"), token_route)
+        value = F.when(r == name, v) if value is None else value.when(r == name, v)
+        reason = F.when(r == name, why) if reason is None else reason.when(r == name, why)
+    period_ok = F.col("_date").isNotNull()
+    reason = (F.when(F.col("_body_reason").isNotNull(), F.col("_body_reason"))
+              .when(~period_ok, F.lit("bad_period"))
+              .otherwise(reason))
+    return exploded.select(
+        "response_id", "category", F.col("_elem_pos").cast("int").alias("pos"), "country",
+        "indicator", "source", "code_name", "freq", "calc",
+        F.when(period_ok, F.col("_date")).alias("date"),
+        F.when(reason.isNull(), value).alias("value"), F.col("_notes").alias("footnotes"),
+        reason.alias("reject_reason"), *CARRIED)
 
 
 def normalize_routes(matched: DataFrame, routes=None) -> DataFrame:
-    """All built-in API routes in one pass over the responses.
+    """All built-in API routes in one pass: one scan, one typed parse per body.
 
-    Each body is parsed once with its provider's schema; the route's
-    elements (with their positions) are built as an array and exploded
-    once. Bodies failing the payload contract give one bad_payload row,
-    national-accounts monthly series without a code one no_code row.
-    ``routes`` limits the pass to some route names (default: all).
+    Each body's observations are put in a common element shape and exploded
+    once with their positions. Bodies failing the payload contract give one
+    bad_payload row, national-accounts monthly series without a code one
+    no_code row; responses whose status is not success give nothing.
+    ``routes`` limits the work to some route names (default: all).
     """
     routes = list(routes) if routes is not None else list(BUILT_IN)
-    route = route_of(F.col("source"), F.col("freq"))
-    df = matched.withColumn("_route", route).where(F.col("_route").isin(*routes))
-    parsed = {src: F.when(F.col("source") == src, parse_body(F.col("body"), src))
-              for src in ("bls", "fred", "bea")}
-    df = df.select("*", *[p.alias(f"_p_{src}") for src, p in parsed.items()]).drop("body")
-    missing = (F.when(F.col("source") == "bls", contract_missing_parsed(F.col("_p_bls"), "bls"))
-               .when(F.col("source") == "fred", contract_missing_parsed(F.col("_p_fred"), "fred"))
-               .when(F.col("source") == "bea", contract_missing_parsed(F.col("_p_bea"), "bea")))
     r = F.col("_route")
-    elements = (F.when(r == "bls_monthly", _bls_elements(F.col("_p_bls")))
-                .when(r.isin("fred_monthly", "fred_weekly"), _fred_elements(F.col("_p_fred")))
-                .when(r == "bea_monthly", _bea_monthly_elements(F.col("_p_bea"), F.col("code_name")))
-                .when(r == "bea_quarterly", _bea_quarterly_elements(F.col("_p_bea"))))
-    elements = F.transform(elements, lambda e: e.withField("reason", F.lit(None).cast("string")))
-    no_code = (r == "bea_monthly") & F.col("code_name").isNull()
-    out = (F.when(no_code, _one_reject("no_code"))
-           .when(missing.isNotNull(), _one_reject("bad_payload"))
-           .otherwise(elements))
-    df = df.select(*[c for c in df.columns if not c.startswith("_p_")],
-                   F.explode(out).alias("e"))
-    value_routes = {"bls_monthly": "bls", "fred_monthly": "fred", "fred_weekly": "fred",
-                    "bea_monthly": "bea_monthly", "bea_quarterly": "bea_quarterly"}
-    value = reason = None
-    for name, token_route in value_routes.items():
-        v, why = clean_value(F.col("e.raw"), token_route)
-        value = F.when(r == name, v) if value is None else value.when(r == name, v)
-        reason = F.when(r == name, why) if reason is None else reason.when(r == name, why)
-    reason = (F.when(F.col("e.reason").isNotNull(), F.col("e.reason"))
-              .when(~F.col("e.period_ok"), F.lit("bad_period"))
-              .otherwise(reason))
-    out = df.select(
-        "response_id", "category", F.col("e.pos").alias("pos"), "country", "indicator", "source",
-        "code_name", "freq", "calc", F.when(F.col("e.period_ok"), F.col("e.date")).alias("date"),
-        F.when(reason.isNull(), value).alias("value"), F.col("e.footnotes").alias("footnotes"),
-        reason.alias("reject_reason"), *CARRIED)
-    return _distinct(out)
+    df = matched.withColumn("_route", route_of(F.col("source"), F.col("freq")))
+    df = df.where(r.isin(*routes))
+    families = {"bls": ["bls_monthly"], "fred": ["fred_monthly", "fred_weekly"],
+                "bea": ["bea_monthly", "bea_quarterly"]}
+    used = [f for f, names in families.items() if any(n in routes for n in names)]
+    parsed = df.select("*", *[F.when(r.isin(*families[f]), parse_body(F.col("body"), f))
+                              .alias(f"_p_{f}") for f in used]).drop("body")
+    missing = None
+    elements = None
+    for f in used:
+        p = F.col(f"_p_{f}")
+        test = r.isin(*families[f])
+        if f == "bls":
+            data = F.flatten(p["Results"]["series"]["data"])
+            arr = _zip(data, data["year"], data["period"], data["value"], data["footnotes"])
+        elif f == "fred":
+            obs = p["observations"]
+            arr = _zip(obs, obs["date"], None, obs["value"], None)
+        else:
+            rows = p["BEAAPI"]["Results"]["Data"]
+            arr = _zip(rows, rows["TimePeriod"], rows["SeriesCode"], rows["DataValue"], None)
+        m = contract_missing_parsed(p, f)
+        missing = F.when(test, m) if missing is None else missing.when(test, m)
+        elements = F.when(test, arr) if elements is None else elements.when(test, arr)
+    reason = F.when(missing.isNotNull(), F.lit("bad_payload"))
+    reason = F.when((r == "bea_monthly") & F.col("code_name").isNull(),
+                    F.lit("no_code")).otherwise(reason)
+    one = F.array(F.lit(None).cast(ELEMENT))
+    # The reject reason is projected once, then read by the explode.
+    parsed = parsed.withColumn("_body_reason", reason)
+    body_reason = F.col("_body_reason")
+    chosen = (F.when(~_ok(df), F.lit(None).cast(f"array<{ELEMENT}>"))
+              .when(body_reason.isNotNull(), one).otherwise(elements))
+    exploded = parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_p_")],
+        F.posexplode(chosen).alias("_pos", "e"))
+    k1, k2 = F.col("e.k1"), F.col("e.k2")
+    keep = (F.when(r == "bls_monthly", k2.startswith("M"))
+            .when(r == "bea_monthly", (k2 == F.col("code_name")) & k1.contains("M"))
+            .otherwise(F.lit(True)))
+    exploded = exploded.where(F.col("_body_reason").isNotNull() | keep)
+    date = (F.when(r == "bls_monthly", month_code_date(F.concat(k1, k2)))
+            .when(r.isin("fred_monthly", "fred_weekly"), F.try_to_date(k1, "yyyy-MM-dd"))
+            .when(r == "bea_monthly", month_code_date(k1))
+            .when(r == "bea_quarterly", quarter_code_date(k1)))
+    notes = F.when(r == "bls_monthly", clean_footnotes(F.col("e.notes")))
+    shaped = exploded.select(
+        "*", F.when(F.col("_body_reason").isNull(), F.col("_pos")).alias("_elem_pos"),
+        date.alias("_date"), F.col("e.v").alias("_raw"), notes.cast(FOOTNOTES_TYPE).alias("_notes"))
+    return _distinct(_finish(shaped))
 
 
 def _rejected_bodies(bodies: DataFrame, reason: Column) -> DataFrame:
@@ -200,9 +219,15 @@ BUILT_IN = {
 
 
 def unrouted(matched: DataFrame, routes) -> DataFrame:
-    """One no_route row per response whose (source, freq) has no parser."""
+    """One no_route row per successful response whose (source, freq) has no parser."""
     known = F.lit(False)
     for source, freq in routes:
         known = known | ((F.col("source") == source) & (F.col("freq") == freq))
     rows = matched.where(~F.coalesce(known, F.lit(False)))
-    return _distinct(_rejected_bodies(rows, F.lit("no_route")))
+    once = rows.select("*", F.explode(F.when(_ok(rows), F.array(F.lit(True)))).alias("_one"))
+    return _distinct(_rejected_bodies(once, F.lit("no_route")))
+
+
+def only_successful(matched: DataFrame) -> DataFrame:
+    """Rows of ``matched_responses`` whose status is success, for custom parsers."""
+    return matched.where(_ok(matched)).drop("_status", "_resp_source")

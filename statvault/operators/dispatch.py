@@ -27,8 +27,8 @@ Normalizer = Callable[[DataFrame], DataFrame]
 class Normalizers:
     """The API routes in force: built-in parsers plus user registrations.
 
-    A normalizer takes the successful responses already joined to the
-    catalog (all routes; it filters its own) and returns rows with the API
+    A normalizer takes the successful responses of its (source, freq),
+    already joined to the catalog, and returns rows with the API
     observation columns (``api.OBS_COLUMNS`` plus ``api.CARRIED``).
     """
 
@@ -56,7 +56,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def normalize_api(matched: DataFrame, normalizers: Normalizers | None = None) -> DataFrame:
     """Observations and rejects of all successful responses (``matched`` from
-    ``api.successful_responses``)."""
+    ``api.matched_responses``)."""
     routes = (normalizers or Normalizers()).routes()
     built_in = [api.ROUTES[pair] for pair, fn in routes.items()
                 if pair in api.ROUTES and fn is api.BUILT_IN[api.ROUTES[pair]]]
@@ -65,7 +65,8 @@ def normalize_api(matched: DataFrame, normalizers: Normalizers | None = None) ->
         if ((source, freq) in api.ROUTES
                                 and api.ROUTES[(source, freq)] in built_in):
             continue
-        routed = matched.where((F.col("source") == source) & (F.col("freq") == freq))
+        routed = api.only_successful(matched).where(
+            (F.col("source") == source) & (F.col("freq") == freq))
         frames.append(fn(routed).select(*api.OBS_COLUMNS, *api.CARRIED))
     frames.append(api.unrouted(matched, routes.keys()).select(*api.OBS_COLUMNS, *api.CARRIED))
     return _union(frames)
@@ -102,7 +103,7 @@ def normalize_dispatch(responses: DataFrame, catalog: DataFrame, downloads: Data
                        csv_files: DataFrame, cells: DataFrame,
                        normalizers: Normalizers | None = None) -> DataFrame:
     """Every response and release file parsed by its route, as one bag."""
-    matched = api.successful_responses(responses, catalog)
+    matched = api.matched_responses(responses, catalog)
     api_rows = normalize_api(matched, normalizers)
     file_rows = normalize_files(files.file_series(downloads, catalog), csv_files, cells)
     return as_dispatch_rows(api_rows, file_rows)

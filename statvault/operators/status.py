@@ -58,15 +58,13 @@ def response_status(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def _any(arr: Column, test) -> Column:
-    return F.exists(arr, test)
+def _has_null(arr: Column) -> Column:
+    """True when the array holds a NULL (compacting it removes something).
 
-
-def _data_lacks(field: str):
-    """Test for a series whose data array has an element without ``field``."""
-    def test(s: Column) -> Column:
-        return _any(s["data"], lambda d: d[field].isNull())
-    return test
+    Field extraction on an array of structs gives the array of that field,
+    so "some element lacks field f" needs no per-element lambda.
+    """
+    return F.size(F.array_compact(arr)) < F.size(arr)
 
 
 def contract_missing(body: Column, source: str) -> Column:
@@ -81,26 +79,27 @@ def contract_missing_parsed(p: Column, source: str) -> Column:
     """``contract_missing`` for a body already parsed with the provider's schema."""
     if source == "bls":
         series = p["Results"]["series"]
+        data = F.flatten(series["data"])
         checks = [("status", p["status"].isNull()),
                   ("responseTime", p["responseTime"].isNull()),
                   ("message", p["message"].isNull()),
                   ("Results.series", series.isNull()),
-                  ("Results.series.seriesID", _any(series, lambda s: s["seriesID"].isNull())),
-                  ("Results.series.data", _any(series, lambda s: s["data"].isNull()))]
+                  ("Results.series.seriesID", _has_null(series["seriesID"])),
+                  ("Results.series.data", _has_null(series["data"]))]
         for field in ("year", "period", "periodName", "value", "footnotes"):
-            checks.append((f"Results.series.data.{field}", _any(series, _data_lacks(field))))
+            checks.append((f"Results.series.data.{field}", _has_null(data[field])))
     elif source == "fred":
         obs = p["observations"]
         checks = [("observations", obs.isNull()),
-                  ("observations.date", _any(obs, lambda o: o["date"].isNull())),
-                  ("observations.value", _any(obs, lambda o: o["value"].isNull()))]
+                  ("observations.date", _has_null(obs["date"])),
+                  ("observations.value", _has_null(obs["value"]))]
     elif source == "bea":
         results = p["BEAAPI"]["Results"]
         data = results["Data"]
         checks = [("BEAAPI.Results.Data", data.isNull()),
                   ("BEAAPI.Results.Notes", results["Notes"].isNull()),
-                  ("BEAAPI.Results.Data.TimePeriod", _any(data, lambda d: d["TimePeriod"].isNull())),
-                  ("BEAAPI.Results.Data.DataValue", _any(data, lambda d: d["DataValue"].isNull()))]
+                  ("BEAAPI.Results.Data.TimePeriod", _has_null(data["TimePeriod"])),
+                  ("BEAAPI.Results.Data.DataValue", _has_null(data["DataValue"]))]
     else:
         return F.lit(None).cast("string")
     return F.coalesce(*[F.when(test, F.lit(path)) for path, test in checks])

@@ -195,7 +195,7 @@ def replay_export(t: Tables, run: Run) -> DataFrame:
 def all_observations(responses: DataFrame, catalog: DataFrame,
                      normalizers: dispatch.Normalizers | None = None) -> DataFrame:
     """Every successful response parsed (all vintages), kept and rejected rows."""
-    matched = api.successful_responses(responses, catalog)
+    matched = api.matched_responses(responses, catalog)
     return dispatch.normalize_api(matched, normalizers)
 
 

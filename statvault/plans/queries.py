@@ -266,7 +266,7 @@ def clean_footnotes(spark: SparkSession, root: str) -> DataFrame:
 # Normalisation ---------------------------------------------------------------
 
 def _matched(t: Tables) -> DataFrame:
-    return api.successful_responses(t.responses, t.catalog)
+    return api.matched_responses(t.responses, t.catalog)
 
 
 def _api_route(spark, root, route: str) -> DataFrame:

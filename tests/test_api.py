@@ -10,7 +10,7 @@ from statvault.operators import api, dispatch, status
 
 
 def _normalize(spark, rows, cat_rows, route):
-    matched = api.successful_responses(responses(spark, rows), catalog(spark, cat_rows))
+    matched = api.matched_responses(responses(spark, rows), catalog(spark, cat_rows))
     return {r["pos"]: r for r in api.normalize_routes(matched, [route]).collect()}
 
 
@@ -48,7 +48,7 @@ def test_bea_quarterly_last_month_and_contract(spark):
     bad = bea_body([("X", "2020Q1", "234")], notes=False)
     rows = [(1, "us", "CA", "bea", good), (2, "us", "CA", "bea", bad)]
     cat = [catalog_row("us", "CA", "X", "bea", "QSA")]
-    matched = api.successful_responses(responses(spark, rows), catalog(spark, cat))
+    matched = api.matched_responses(responses(spark, rows), catalog(spark, cat))
     out = api.normalize_routes(matched, ["bea_quarterly"]).collect()
     by = {(r["response_id"], r["pos"]): r for r in out}
     assert by[(1, 0)]["date"] == dt.date(2020, 3, 1)
@@ -108,7 +108,7 @@ def test_dispatch_unrouted_and_custom_route(spark):
     rows = [(1, "us", "W", "fred", body)]
     cat = [catalog_row("us", "W", "W", "fred", "Weekly")]
     resp, cats = responses(spark, rows), catalog(spark, cat)
-    matched = api.successful_responses(resp, cats)
+    matched = api.matched_responses(resp, cats)
     plain = dispatch.normalize_api(matched).collect()
     assert [r["reject_reason"] for r in plain] == ["no_route"]
     routes = dispatch.Normalizers()

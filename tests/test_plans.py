@@ -39,7 +39,7 @@ def test_store_scan_pushes_filters(spark, sf001):
 
 def test_api_parsing_stays_in_the_jvm(spark, sf001):
     t = Tables(spark, sf001)
-    plan = _plan(api.normalize_routes(api.successful_responses(t.responses, t.catalog)))
+    plan = _plan(api.normalize_routes(api.matched_responses(t.responses, t.catalog)))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
