@@ -297,3 +297,36 @@ SELECT country, indicator, source, count(DISTINCT response_id) AS responses,
        min(load_at) AS first_load_at, max(load_at) AS last_load_at
 FROM responses GROUP BY ALL
 """
+
+
+def release_calendar(responses: DataFrame) -> DataFrame:
+    """Per landed series (country, indicator, source): when its content changed.
+
+    A release is the first landing of a body the series had not carried
+    before (bodies compared by content checksum; invalid bodies ignored).
+    Returns releases, first and last release time, the median gap in days
+    between consecutive releases and expected_next = last release plus that
+    gap. Gaps come from the bucketed series lag, so a much-fetched series
+    is never one task.
+    """
+    from statvault.operators.sequence import previous_in_series
+
+    series = ["country", "indicator", "source"]
+    keyed = responses.select(*series, "load_at", "response_id",
+                             payload_checksum(F.col("body")).alias("checksum"))
+    valid = F.col("checksum").isNotNull()
+    firsts = (keyed.groupBy(*series, "checksum")
+              .agg(F.min(F.when(valid, F.struct("load_at", "response_id"))).alias("_f")))
+    releases = firsts.where(F.col("_f").isNotNull()).select(
+        *series, F.col("_f.load_at").alias("load_at"), F.col("_f.response_id").alias("response_id"))
+    releases = previous_in_series(releases, series, ["load_at", "response_id"], "load_at",
+                                  F.date_trunc("month", F.col("load_at")), out="_prev_release")
+    day_micros = 86_400_000_000
+    gap = (F.unix_micros("load_at") - F.unix_micros("_prev_release")) / day_micros
+    out = releases.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("releases"), F.min("load_at").alias("first_release"),
+        F.max("load_at").alias("last_release"),
+        F.median(gap).alias("median_gap_days"))
+    next_at = F.timestamp_micros(F.unix_micros("last_release")
+                                 + F.round(F.col("median_gap_days") * day_micros).cast("long"))
+    return out.withColumn("expected_next", F.when(F.col("median_gap_days").isNotNull(), next_at))

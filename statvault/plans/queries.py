@@ -496,3 +496,7 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_cadence(spark: SparkSession, root: str) -> DataFrame:
     return vintages.fetch_cadence(_t(spark, root).responses)
+
+
+def release_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.release_calendar(_t(spark, root).responses)

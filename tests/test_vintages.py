@@ -113,3 +113,34 @@ def test_observation_window_brute_force(spark, data_dir):
     got = {(r["response_id"], r["category"], r["pos"])
            for r in queries.within_window(kept, run_date).collect()}
     assert got == want
+
+
+def test_release_calendar_brute_force(spark, data_dir):
+    import statistics
+
+    from statvault.functions.payloads import payload_checksum
+    root = f"{data_dir}/odd"
+    rows = (Tables(spark, root).responses
+            .select("country", "indicator", "source", "load_at", "response_id",
+                    payload_checksum(F.col("body")).alias("c")).collect())
+    first = {}
+    for r in rows:
+        if r["c"] is None:
+            continue
+        k = (r["country"], r["indicator"], r["source"], r["c"])
+        if k not in first or (r["load_at"], r["response_id"]) < first[k]:
+            first[k] = (r["load_at"], r["response_id"])
+    by_series = {}
+    for (country, indicator, source, _), v in first.items():
+        by_series.setdefault((country, indicator, source), []).append(v)
+    want = {}
+    for key, vals in by_series.items():
+        vals.sort()
+        gaps = [(b[0] - a[0]).total_seconds() / 86400 for a, b in zip(vals, vals[1:])]
+        want[key] = (len(vals), vals[0][0], vals[-1][0],
+                     round(statistics.median(gaps), 6) if gaps else None)
+    got = {(r["country"], r["indicator"], r["source"]):
+           (r["releases"], r["first_release"], r["last_release"],
+            None if r["median_gap_days"] is None else round(r["median_gap_days"], 6))
+           for r in queries.release_calendar(spark, root).collect()}
+    assert got == want
