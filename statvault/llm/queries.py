@@ -6,16 +6,61 @@ benchmark (item_id, text), labels (doc_id, quality) and pages (page_id, url, htm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statvault.llm import decontamination
+from statvault.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixture,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    training_order,
+    warc,
+)
+from statvault.llm.tables import written
+from statvault.session import new_run_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _fold(doc_id: str = "doc_id") -> Column:
+    """A document's fold, 0 to 3, from its id; models never learn from fold 2."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from the labelled ones."""
+    found = written(quality_classifier.document_statistics(_table(spark, sf_dir, "documents")),
+                    "document-statistics")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    labelled = found.where(_fold() != 2).join(labels.distinct(), "doc_id")
+    model = quality_classifier.fit(labelled, _fold() == 3)
+    return quality_classifier.score(found, model).select(
+        "doc_id", F.coalesce(_fold() == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, by component."""
+    found = jaccard_join.join_similar(_table(spark, sf_dir, "documents"), length=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learnt from the documents outside fold 2."""
+    docs = _table(spark, sf_dir, "documents")
+    model = language_id.fit(docs.where(_fold() != 2))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(_fold() == 2, F.lit(False)).alias("held_out"), "lang_pred",
+        F.col("lang_score").alias("score"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of each document's words that lie in passages of benchmark items."""
     found = decontamination.find_contamination(
@@ -23,3 +68,52 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in each document, those that only one source has told from examples."""
+    source = F.col("source")
+    found = secret_scan.scan_secrets(_table(spark, sf_dir, "documents"), source, source)
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long")
+              .alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"), "n_live", "n_examples")
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with the measures that they look at."""
+    return quality_rules.judge(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "quality")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A uniform shuffle of all documents into 40 shards of equal row counts."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    sizes = _table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(sizes, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    return mixture.mix_sources(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Web pages written to WARC archives, as read back from them."""
+    path = new_run_dir(spark, "llm/warc")
+    warc.write_archives(_table(spark, sf_dir, "pages"), path)
+    return warc.read_payloads(spark, path).select(
+        F.col("page_id").cast("long"), F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.col("refers_to").cast("long"))
+
+
+def training_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus as token ids in training order: where each record is and what it holds."""
+    return training_order.order_corpus(_table(spark, sf_dir, "documents"))

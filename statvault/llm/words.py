@@ -65,6 +65,7 @@ class Block:
 
     first: int  # index of the first text in its column
     raw: np.ndarray  # UTF-8 bytes of all texts
+    text_starts: np.ndarray  # first byte of each text
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # the byte after each word
     bounds: np.ndarray  # text i has the words from bounds[i] to bounds[i + 1]
@@ -107,7 +108,7 @@ def blocks(column: pa.Array, in_word: np.ndarray) -> Iterator[Block]:
         cut = np.zeros(len(text) + 1, bool)
         cut[own] = True  # a word never goes on in the next text
         starts, ends = np.flatnonzero(after & (~before | cut)), np.flatnonzero(before & (~after | cut))
-        yield Block(first, text, starts, ends, np.searchsorted(starts, own))
+        yield Block(first, text, own[:-1], starts, ends, np.searchsorted(starts, own))
         first = last
 
 
