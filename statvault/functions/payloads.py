@@ -30,20 +30,51 @@ def as_variant(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+# Spark holds no larger value as VARIANT.
+LARGEST_BODY = 128 * 1024 * 1024
+
+
+def is_too_large(body: Column) -> Column:
+    """True when the body can't be read for its size, whether it is valid or not."""
+    return F.octet_length(body) > LARGEST_BODY
+
+
 def is_json_object(body: Column) -> Column:
     """True when the body is valid JSON whose top level is an object."""
     return body.rlike(r"^\s*\{") & as_variant(body).isNotNull()
 
 
+# A JSON text in pieces: strings, numbers, and all between them.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-])"
+_PIECE = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_NUMBER}|[^"0-9-]++|.'
+
+
+def _number_by_value(text: Column) -> Column:
+    """A JSON number as its significant digits and power of ten: 1, 1.0 and 10e-1 are ``1e0``."""
+    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    digits = F.ltrim(F.concat(F.regexp_extract(text, "^-?([0-9]+)", 1), fraction), F.lit("0"))
+    short = F.rtrim(digits, F.lit("0"))
+    power = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("decimal(30,0)"), F.lit(0))
+    power = power - F.length(fraction) + F.length(digits) - F.length(short)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(short == "", "0").otherwise(F.concat(sign, short, F.lit("e"), power.cast("string")))
+
+
 def canonical_json(body: Column) -> Column:
-    """Canonical text of the parsed body: keys sorted, no whitespace, numbers by value."""
-    return F.to_json(as_variant(body))
+    """Canonical text of the parsed body: keys sorted, no white space, numbers by value.
+
+    Numbers become marked strings before the body is parsed, as parsing would round those of
+    many digits. NULL for a body that is not valid JSON, such as one that repeats a key.
+    """
+    pieces = F.transform(F.regexp_extract_all(body, F.lit(_PIECE), F.lit(0)), lambda p: F.when(
+        p.rlike("^-?[0-9]"), F.concat(F.lit('"\\u0001'), _number_by_value(p), F.lit('"'))).otherwise(p))
+    return F.when(as_variant(body).isNotNull(), F.to_json(as_variant(F.array_join(pieces, ""))))
 
 
 def payload_checksum(body: Column) -> Column:
     """SHA-256 hex of the canonical text; NULL for a body that is not valid JSON.
 
-    Equal for bodies that parse to the same JSON value whatever their key
-    order or indentation; metadata columns are not part of it.
+    Equal for bodies that parse to the same JSON value whatever their key order, indentation
+    or way of writing numbers; metadata columns are not part of it.
     """
     return F.sha2(canonical_json(body), 256)

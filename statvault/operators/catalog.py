@@ -20,24 +20,6 @@ REQUIRED_BY_SOURCE = {
     "fred": [("start_year", "no_start_year"), ("start_month", "no_start_month")],
     "ons": [("url", "no_url"), ("code_name", "no_code_name")],
 }
-# Largest catalog that is shipped to every task instead of shuffling the big side.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven to hold at most ``max_rows`` rows.
-
-    Larger inputs are joined by shuffle, where adaptive execution splits a
-    hot key (skew join) instead of loading one task with it.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
-
-
-# Outcome of the size check per plan, so a job joining one catalog many times counts it once.
-_SMALL: dict = {}
 
 
 def validate_catalog(catalog: DataFrame) -> DataFrame:
@@ -82,7 +64,7 @@ def with_catalog(df: DataFrame, catalog: DataFrame, drop: Iterable[str] = ()) ->
     ``drop`` names columns of ``df`` replaced by the catalog's.
     """
     df = df.drop(*drop)
-    return df.join(small_side(catalog.select(*CATALOG_COLUMNS)), on=["country", "indicator"],
+    return df.join(catalog.select(*CATALOG_COLUMNS), on=["country", "indicator"],
                    how="inner")
 
 

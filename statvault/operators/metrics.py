@@ -81,8 +81,8 @@ def build_mart(staging: DataFrame) -> DataFrame:
 
 
 def order_mart(mart: DataFrame) -> DataFrame:
-    """The mart newest date first; rows of one date in no particular order."""
-    return mart.orderBy(F.col("date").desc())
+    """The mart newest date first, then by id, so that a date with many rows can be split."""
+    return mart.orderBy(F.col("date").desc(), "id")
 
 
 def final_metric(staging: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statvault.functions.payloads import as_variant, is_json_object, parse_body
+from statvault.functions.payloads import as_variant, is_json_object, is_too_large, parse_body
 
 
 def _get(v: Column, path: str, kind: str = "string") -> Column:
@@ -21,14 +21,15 @@ def _classify(body: Column, source: Column, v: Column) -> Column:
     bea_err = _get(v, "$.BEAAPI.Results.Error", "variant")
     bea_error = bea_err.isNotNull() & ~F.is_variant_null(bea_err)
     is_object = body.rlike(r"^\s*\{") & v.isNotNull()
-    status = (F.when(~is_object, F.lit("bad_payload"))
+    status = (F.when(v.isNull() & is_too_large(body), F.lit("too_large"))
+              .when(~is_object, F.lit("bad_payload"))
               .when((source == "bls") & bls_failed,
                     F.when(F.coalesce(bls_first.contains("daily threshold"), F.lit(False)),
                            F.lit("skipped")).otherwise(F.lit("error")))
               .when((source == "fred") & fred_error, F.lit("error"))
               .when((source == "bea") & bea_error, F.lit("error"))
               .otherwise(F.lit("success")))
-    message = (F.when(status.isin("success", "bad_payload"), F.lit(None).cast("string"))
+    message = (F.when(status.isin("success", "bad_payload", "too_large"), F.lit(None).cast("string"))
                .when(source == "bls", bls_first)
                .when(source == "fred", _get(v, "$.error_message"))
                .when(source == "bea", _get(v, "$.BEAAPI.Results.Error.APIErrorDescription")))
@@ -36,7 +37,7 @@ def _classify(body: Column, source: Column, v: Column) -> Column:
 
 
 def status_columns(body: Column, source: Column) -> tuple[Column, Column]:
-    """(status, message) of a body: success, skipped, error or bad_payload.
+    """(status, message) of a body: success, skipped, error, bad_payload or too_large.
 
     bls: a status other than REQUEST_SUCCEEDED is an error, or a quota skip
     when the first message mentions the daily threshold. fred: an error_code

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statvault.functions.files import file_ext
 from statvault.functions.payloads import payload_checksum
-from statvault.operators.catalog import CATALOG_COLUMNS, small_side, with_catalog
+from statvault.operators.catalog import CATALOG_COLUMNS, with_catalog
 
 REGISTRY_COLUMNS = ["id", "file_path", "file_ext", "country", "category", "indicator", "frequency",
                     "source", "code_name", "calc", "unit", "sheet_name", "description", "etag",
@@ -90,7 +90,7 @@ def latest_raw_keys(raw_rows: DataFrame) -> DataFrame:
     on = [*RAW_SERIES, "load_at", "response_id"]
     # Null code names are a value of the key here, so they match with <=>.
     cond = [keys[c].eqNullSafe(top[c]) for c in on]
-    chosen = keys.join(small_side(top), cond, "left_semi")
+    chosen = keys.join(top, cond, "left_semi")
     return chosen.groupBy(*RAW_SERIES, "load_at", "response_id").agg(
         F.min("category").alias("category"))
 
@@ -98,11 +98,11 @@ def latest_raw_keys(raw_rows: DataFrame) -> DataFrame:
 def latest_raw_vintage(raw_rows: DataFrame) -> DataFrame:
     """Newest raw row per (code_name, indicator, country, source), with all its columns.
 
-    The chosen keys are few (one per series); they are broadcast when their
-    size allows, so the rows with bodies are filtered in place.
+    The chosen keys are few (one per series); where their measured size allows,
+    Spark broadcasts them and so filters the rows with bodies in place.
     """
     picked = latest_raw_keys(raw_rows).select("response_id", "category")
-    out = raw_rows.join(small_side(picked), on=["response_id", "category"], how="left_semi")
+    out = raw_rows.join(picked, on=["response_id", "category"], how="left_semi")
     return out.dropDuplicates(["response_id", "category"])
 
 

@@ -24,6 +24,8 @@ from statvault.plans.tables import Tables
 
 # Processing time stamped on rows a run writes, unless the caller passes one.
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
+# Exported JSON keeps microseconds, which Spark's default format would cut off.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 STORED_COLUMNS = ["response_id", "country", "category", "indicator", "source", "code_name",
                   "calc", "freq", "load_at"]
 
@@ -62,15 +64,16 @@ def first_bodies_per_series(success: DataFrame) -> DataFrame:
     """Per series, skip a response landed at the same time as an earlier one, or
     whose body equals the series' previous vintage."""
     series = vintages.RAW_SERIES + ["category"]
-    once = (success.groupBy(*series, "load_at")
-            .agg(F.min("response_id").alias("response_id")))
-    keyed = success.join(once, on=[*series, "load_at", "response_id"], how="left_semi")
-    keyed = keyed.dropDuplicates(["response_id", "category"])
-    keyed = previous_in_series(keyed, series, ["load_at", "response_id"], "checksum",
+    # Decided on keys and checksums alone; bodies move once, to join what was chosen.
+    first = (success.groupBy(*series, "load_at")
+             .agg(F.min(F.struct("response_id", "checksum")).alias("_f"))
+             .select(*series, "load_at", "_f.*"))
+    first = previous_in_series(first, series, ["load_at", "response_id"], "checksum",
                                F.date_trunc("day", F.col("load_at")), out="_prev_checksum")
-    return (keyed.where(F.col("_prev_checksum").isNull()
-                        | (F.col("_prev_checksum") != F.col("checksum")))
-            .drop("_prev_checksum"))
+    chosen = first.where(~F.col("checksum").eqNullSafe(F.col("_prev_checksum"))).select(
+        "response_id", "category")
+    return (success.join(chosen, on=["response_id", "category"], how="left_semi")
+            .dropDuplicates(["response_id", "category"]))
 
 
 def fetch_stage(t: Tables, run: Run, catalog: DataFrame | None = None,
@@ -82,9 +85,8 @@ def fetch_stage(t: Tables, run: Run, catalog: DataFrame | None = None,
     the ingest summary. Returns ``raw`` and ``registry`` read back.
     """
     catalog = catalog if catalog is not None else t.catalog
-    # Parsed once and reused by every output below; spills to disk when large,
-    # and is recomputed from its lineage if an executor holding it is lost.
-    rows = classified_responses(t, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    # Classified once and written by status, so each output below reads only its part.
+    rows = run.write(classified_responses(t, catalog), "classified", partition_by=["status"])
     run.write(rows.where(F.col("status") != "success").select(
         "response_id", "country", "category", "indicator", "source", "status", "message",
         "load_at"), "rejected_responses")
@@ -100,7 +102,6 @@ def fetch_stage(t: Tables, run: Run, catalog: DataFrame | None = None,
     run.write(checked.where(~F.col("passed")), "rejected_downloads")
     statuses = rows.select("country", "indicator", "status")
     run.write(quality.ingest_summary(catalog, statuses, checked), "ingest_summary")
-    rows.unpersist()
     return {"raw": raw, "registry": registry}
 
 
@@ -184,8 +185,9 @@ def replay_export(t: Tables, run: Run) -> DataFrame:
         F.lit("file").alias("kind"), "country", "indicator", "source", "code_name",
         F.col("file_path").alias("ref"), "load_at", F.lit(None).cast("string").alias("body"))
     records = latest_api.unionByName(latest_file)
-    records.write.mode("overwrite").partitionBy("country").json(run.table("replay"))
-    exported = run.spark.read.json(run.table("replay"), schema=(
+    records.write.mode("overwrite").partitionBy("country").json(
+        run.table("replay"), timestampFormat=TIMESTAMP_FORMAT)
+    exported = run.spark.read.json(run.table("replay"), timestampFormat=TIMESTAMP_FORMAT, schema=(
         "kind string, indicator string, source string, code_name string, ref string, "
         "load_at timestamp, body string, country string"))
     return exported.select("kind", "country", "indicator", "source", "code_name", "ref",

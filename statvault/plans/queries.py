@@ -21,7 +21,7 @@ from statvault.operators import (api, catalog, dispatch, files, history, metrics
 from statvault.plans import jobs
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
-from statvault.sources import period_csv, tables as sources
+from statvault.sources import period_csv, tables as sources, workbooks
 
 # Defaults for the parameterised jobs.
 AS_OF = "2025-07-01 00:00:00"
@@ -62,6 +62,11 @@ def payload_checksum(spark: SparkSession, root: str) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
+def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of all landed workbooks that can be opened."""
+    return workbooks.decode_workbooks(sources.read_table(spark, root, "release_workbooks"))
+
+
 def ingest_api_responses(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return vintages.ingest_api_responses(t.responses, t.catalog)
@@ -89,9 +94,8 @@ def fetch_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    statuses = (t.responses.dropDuplicates(["response_id"])
-                .select("country", "indicator", status.status_columns(
-                    F.col("body"), F.col("source"))[0].alias("status")))
+    statuses = t.responses.select("country", "indicator", status.status_columns(
+        F.col("body"), F.col("source"))[0].alias("status"))
     return quality.ingest_summary(t.catalog, statuses, vintages.release_file_check(t.manifest))
 
 
@@ -190,8 +194,8 @@ def normalize_workbook(spark: SparkSession, root: str) -> DataFrame:
 
 def api_period_to_date(spark: SparkSession, root: str) -> DataFrame:
     r = _t(spark, root).responses
-    bls = r.where(F.col("source") == "bls").select(F.explode(F.flatten(F.transform(
-        parse_body(F.col("body"), "bls")["Results"]["series"], lambda s: s["data"]))).alias("e"))
+    bls = r.where(F.col("source") == "bls").select(F.explode(F.flatten(F.array_compact(
+        parse_body(F.col("body"), "bls")["Results"]["series"]["data"]))).alias("e"))
     bls = bls.select(F.lit("bls").alias("source"),
                      F.concat(F.col("e.year"), F.col("e.period")).alias("period"))
     bea = r.where(F.col("source") == "bea").select(F.explode(
@@ -225,8 +229,8 @@ def clean_value(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     r = t.responses
     bls = r.where(F.col("source") == "bls").select(
-        F.lit("bls").alias("route"), F.explode(F.transform(F.flatten(F.transform(
-            parse_body(F.col("body"), "bls")["Results"]["series"], lambda s: s["data"])),
+        F.lit("bls").alias("route"), F.explode(F.transform(F.flatten(F.array_compact(
+            parse_body(F.col("body"), "bls")["Results"]["series"]["data"])),
             lambda e: e["value"])).alias("raw"))
     fred = r.where(F.col("source") == "fred").select(
         F.lit("fred").alias("route"),
@@ -254,13 +258,13 @@ def clean_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_footnotes(spark: SparkSession, root: str) -> DataFrame:
-    r = _t(spark, root).responses.where(F.col("source") == "bls").dropDuplicates(["response_id"])
+    r = _t(spark, root).responses.where(F.col("source") == "bls")
     r = r.where(is_json_object(F.col("body")))
-    points = F.flatten(F.transform(parse_body(F.col("body"), "bls")["Results"]["series"],
-                                   lambda s: s["data"]))
+    points = F.flatten(F.array_compact(parse_body(F.col("body"), "bls")["Results"]["series"]["data"]))
     rows = r.select("response_id", F.posexplode(points).alias("pos", "e"))
     return rows.select("response_id", F.col("pos").cast("int"),
-                       note_fns.clean_footnotes(F.col("e.footnotes")).alias("footnotes"))
+                       note_fns.clean_footnotes(F.col("e.footnotes")).alias("footnotes")
+                       ).dropDuplicates(["response_id", "pos"])
 
 
 # Normalisation ---------------------------------------------------------------

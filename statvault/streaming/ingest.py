@@ -14,13 +14,14 @@ restarted query resumes where it stopped: nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from statvault.functions.payloads import payload_checksum
 from statvault.operators import metrics, staging, vintages
 from statvault.operators.catalog import CATALOG_COLUMNS
+from statvault.operators.sequence import join_null_safe
 from statvault.plans import jobs
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
@@ -33,12 +34,15 @@ MANIFEST_SCHEMA = ("country string, indicator string, url string, file_path stri
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, schema: str,
-                max_files: int = 1) -> DataFrame:
-    """Parquet files named ``name*.parquet`` in ``folder`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(folder))
+                max_files: int | None = None) -> DataFrame:
+    """Parquet files named ``name*.parquet`` in ``folder`` as a stream, oldest first.
+
+    A micro-batch takes all files that have landed, or ``max_files`` at most.
+    """
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(folder)
 
 
 def _run_to_end(query) -> None:
@@ -132,6 +136,19 @@ def stream_file_registry(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental staging ---------------------------------------------------------
 
+# Parts that the staging tables are stored in, by series.
+BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*metrics.SERIES), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def _write_by_series(df: DataFrame, path: str) -> None:
+    (df.select("*", _bucket()).repartition("bucket").write.mode("overwrite")
+     .partitionBy("bucket").parquet(path))
+
+
 class IncrementalIngest:
     """Micro-batch merge of landed responses into staging and the mart.
 
@@ -140,8 +157,9 @@ class IncrementalIngest:
     batch writes only its newest observation per key, with that vintage, and
     the current staging is the newest-vintage merge of the initial table
     and the log (merge-on-read). The mart rows of the series the batch
-    touched are rebuilt from that merge and logged too. A batch's cost
-    grows with the batch and the touched series, not with the whole table.
+    touched are rebuilt from that merge and logged too. The initial table and
+    the log are stored by a hash of the series, and a batch reads only the
+    buckets of its own series, not the whole table.
     Outputs of batch ``n`` live in folders named ``batch_id=n``; a retried
     batch overwrites only its own.
     """
@@ -167,8 +185,13 @@ class IncrementalIngest:
         base = self.initial
         log = self._log("staging_log", upto)
         if series is not None:
-            base = base.join(series, on=metrics.SERIES, how="left_semi")
-            log = log.join(series, on=metrics.SERIES, how="left_semi") if log is not None else None
+            buckets = [r.bucket for r in series.select(_bucket()).distinct().collect()]
+            stored = self.spark.read.parquet(self.run.table("staging_start"))
+            base = join_null_safe(stored.where(F.col("bucket").isin(buckets)), series,
+                                  metrics.SERIES, "left_semi").select(*staging.STAGING_COLUMNS)
+            if log is not None:
+                log = join_null_safe(log.where(F.col("bucket").isin(buckets)), series,
+                                     metrics.SERIES, "left_semi")
         if log is None:
             return base
         logged = log.select(
@@ -184,12 +207,14 @@ class IncrementalIngest:
         if log is None:
             return metrics.build_mart(self.initial)
         last = log.groupBy(*metrics.SERIES).agg(F.max("batch_id").alias("batch_id"))
-        logged = log.join(last, on=[*metrics.SERIES, "batch_id"], how="left_semi")
-        untouched = self.initial.join(last, on=metrics.SERIES, how="left_anti")
+        logged = join_null_safe(log, last, [*metrics.SERIES, "batch_id"], "left_semi")
+        untouched = join_null_safe(self.initial, last, metrics.SERIES, "left_anti")
         return (logged.drop("batch_id")
                 .unionByName(metrics.build_mart(untouched)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            _write_by_series(self.initial, self.run.table("staging_start"))
         batch = spread(batch).persist()
         rows = vintages.ingest_api_responses(batch, self.catalog)
         rows.write.mode("overwrite").parquet(self._version("raw", batch_id))
@@ -198,7 +223,7 @@ class IncrementalIngest:
             self._version("quarantine", batch_id))
         empty = self.initial.where(F.lit(False))
         winners = staging.merge_latest(empty, jobs.staged_observations(obs), keep_vintage=True)
-        winners.write.mode("overwrite").parquet(self._version("staging_log", batch_id))
+        _write_by_series(winners, self._version("staging_log", batch_id))
         touched = (obs.where(F.col("reject_reason").isNull())
                    .select("country", "indicator", F.col("calc").alias("method")).distinct())
         current = self.staging(touched, upto=batch_id)
@@ -207,7 +232,8 @@ class IncrementalIngest:
         obs.unpersist()
         batch.unpersist()
 
-    def start(self, landing: str, name: str = "responses", max_files: int = 1):
+    def start(self, landing: str, name: str = "responses",
+              max_files: int | None = None):
         stream = read_landed(self.spark, landing, name, RESPONSES_SCHEMA, max_files)
         return (stream.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", self.run.table("_checkpoints/ingest"))
