@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from statvault.llm.tables import written
 from statvault.llm.words import mix
 from statvault.session import new_run_dir
 
@@ -151,7 +152,9 @@ def write_training_order(docs: DataFrame, path: str, ranks_path: str | None = No
     file_path = F.col("_metadata.file_path")
     counts = stored.groupBy(file_path.alias("file")).count()
     before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
-    first = counts.select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # A row for each file; written so that its size is known and ids needn't move to join it.
+    first = written(counts.select("file", F.coalesce(F.sum("count").over(before), F.lit(0))
+                                  .alias("first")).coalesce(1), "sequence-numbers")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
