@@ -2,8 +2,8 @@
 
 1. Every document becomes a set of shingles; equal sets are one set from here on.
 2. Each set is cut into parts by its shingles' hashes, more parts than two linked sets can
-   differ in, so linked sets have an equal part. Sets that share parts form a family: all
-   links lie within families, and a family's sets are alike.
+   differ in, so linked sets have equal parts. Sets that share their rarer parts form a
+   family: all links lie within families, and a family's sets are alike.
 3. A family is dealt into groups of bounded size. A group is held as a matrix of tokens by
    sets, whose rows together are the group's token union. A set is compared with a group's
    members only if the union has enough of its tokens for any of them to be linked with it.
@@ -58,22 +58,25 @@ def size_limits(percent: int, largest: int) -> np.ndarray:
 
 
 def part_hashes(tokens: np.ndarray, bounds: np.ndarray, percent: int,
-                limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of parts of each set, at least one of which any linked set has too.
+                limits: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of parts of each set, some of which any linked set has too.
 
     Sets of up to ``limit`` tokens linked at ``percent`` differ in at most
-    2 * limit * (100 - percent) / (100 + percent) tokens. With that many parts, one more, and
-    ``spare`` further ones, more than ``spare`` parts are equal in both. The largest of these
-    stays when each set drops its ``spare`` smallest parts, which say the least.
-    Returns the hashes in the order of the sets, and where each set's begin.
+    2 * limit * (100 - percent) / (100 + percent) tokens. Cut into one part more than that,
+    and into ``spare`` and ``common`` further ones, they have more than ``spare`` + ``common``
+    equal parts. The largest of these stay when each set drops its ``spare`` smallest parts,
+    which say the least, so that more than ``common`` are left.
+    For the sets' own size class and the next one, returns the hashes in the order of the sets,
+    where each set's begin, and each set's ``common``.
     """
-    sizes, found, owners = np.diff(bounds), [], []
+    sizes, found = np.diff(bounds), []
     own = np.searchsorted(limits, sizes)
     for size_class in (own, own + 1):
         # The next class only where a set of it is small enough to be linked.
         used = (sizes > 0) & ((size_class == own) | (100 * sizes >= percent * (limits[own] + 1)))
-        keep = np.where(used, 2 * limits[size_class] * (100 - percent) // (100 + percent) + 1, 0)
-        count = keep + keep // 4
+        least = np.where(used, 2 * limits[size_class] * (100 - percent) // (100 + percent) + 1, 0)
+        common, spare = least // 8, least // 4
+        count = least + common + spare
         first = np.concatenate([[0], np.cumsum(count)])
         chosen = tokens[np.repeat(used, sizes)]
         part = (chosen % np.repeat(count, sizes * used).astype(np.uint64)).astype(np.int64)
@@ -83,46 +86,86 @@ def part_hashes(tokens: np.ndarray, bounds: np.ndarray, percent: int,
         owner = np.repeat(np.arange(len(sizes)), count)
         weight = np.bincount(part, minlength=first[-1])
         order = np.argsort((owner << 32) + weight, kind="stable")
-        largest = order[np.arange(first[-1]) - first[owner] >= (count - keep)[owner]]
+        largest = order[np.arange(first[-1]) - first[owner] >= spare[owner]]
         label = (size_class[owner[largest]] << 40) + largest - first[owner[largest]]
-        found.append(mix(sums[largest] + mix(label.astype(np.uint64))))
-        owners.append(owner[largest])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(bounds)))
+        found.append((mix(sums[largest] + mix(label.astype(np.uint64))),
+                      np.concatenate([[0], np.cumsum(least + common)]), common))
+    return found
 
 
-def scan_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: doc_id, text_key, set_id (a hash of its set), n_shingles and parts."""
+def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
+    sizes = np.diff(bounds).astype(np.uint64)
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(sizes)).view(np.int64)
+
+
+def shared_parts(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Parts that several documents have: part, holders, and the smallest set_id of these."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = size_limits(percent, 1 << 30)
+        for batch in batches:
+            for block in blocks(batch.column(0), NON_SPACE):
+                tokens, bounds = shingle_sets(block, length)
+                ids = set_ids(tokens, bounds)
+                for parts, starts, _ in part_hashes(tokens, bounds, percent, limits):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(parts.view(np.int64)), pa.array(np.repeat(ids, np.diff(starts)))],
+                        ["part", "set_id"])
+
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(scan, "part long, set_id long")
+    return (parts.groupBy("part").agg(F.min("set_id").alias("first"), F.count("*").alias("holders"))
+            .where("holders > 1"))
+
+
+def scan_sets(docs: DataFrame, shared: DataFrame, length: int, percent: int) -> DataFrame:
+    """Per document: doc_id, text_key, set_id (a hash of its set), n_shingles and parts.
+
+    ``parts`` has for each size class the parts that may be in ``shared``, and ``common``.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(HashFilter(shared.select("part")))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = size_limits(percent, 1 << 30)
         for batch in batches:
             for block in blocks(batch.column(2), NON_SPACE):
                 tokens, bounds = shingle_sets(block, length)
-                parts, starts = part_hashes(tokens, bounds, percent, limits)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
-                sizes = np.diff(bounds)
-                ids = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(sizes.astype(np.uint64)))
-                rows = slice(block.first, block.first + len(block))
+                rows, columns = slice(block.first, block.first + len(block)), []
+                for parts, starts, common in part_hashes(tokens, bounds, percent, limits):
+                    passed = wanted.value.passes(parts)
+                    kept = np.concatenate([[0], np.cumsum(passed)])[starts]
+                    columns += [pa.ListArray.from_arrays(pa.array(kept, pa.int32()),
+                                                         pa.array(parts[passed].view(np.int64))),
+                                pa.array(common, pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows], batch.column(1)[rows], pa.array(ids.view(np.int64)),
-                     pa.array(sizes), pa.ListArray.from_arrays(
-                         pa.array(starts, pa.int32()), pa.array(parts.view(np.int64)))],
-                    ["doc_id", "text_key", "set_id", "n_shingles", "parts"])
+                    [batch.column(0)[rows], batch.column(1)[rows], pa.array(set_ids(tokens, bounds)),
+                     pa.array(np.diff(bounds)), *columns],
+                    ["doc_id", "text_key", "set_id", "n_shingles", "own", "own_common", "next", "next_common"])
+
+    found = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")), F.col("text").cast("string")).mapInArrow(
+        scan, "doc_id long, text_key long, set_id long, n_shingles long, own array<long>, own_common int, "
+              "next array<long>, next_common int")
+    parts = F.array(*[F.struct(F.col(x).alias("parts"), F.col(f"{x}_common").alias("common"))
+                      for x in ("own", "next")])
+    return found.select("doc_id", "text_key", "set_id", "n_shingles", parts.alias("classes"))
 
-    return docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")),
-                       F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, text_key long, set_id long, n_shingles long, parts array<long>")
 
+def find_families(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Sets that may be linked with another, and their family: set_id, family.
 
-def find_families(sets: DataFrame) -> DataFrame:
-    """Sets that share a part with another set, and their family: set_id, family."""
-    parts = sets.select("set_id", F.explode("parts").alias("part"))
-    shared = (parts.groupBy("part").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-              .where("a != b").select("part", "a"))
-    edges = parts.join(shared, "part").select("a", F.col("set_id").alias("b")).distinct()
-    return components(edges).select(F.col("node").alias("set_id"),
-                                    F.col("component").alias("family"))
+    In each size class, linked sets have more than ``common`` parts in common. Each set can
+    therefore leave out its ``common`` most frequent parts, and they still share a rarer one.
+    That way, passages that many documents have don't tie these together.
+    """
+    parts = (sets.select("set_id", F.posexplode("classes").alias("size_class", "c"))
+             .where(F.size("c.parts") > F.col("c.common"))
+             .select("set_id", "size_class", "c.common", F.explode("c.parts").alias("part")))
+    ordered = F.sort_array(F.collect_set(F.struct("holders", "part", "first")), asc=False)
+    rare = (parts.join(shared, "part").groupBy("set_id", "size_class", "common")
+            .agg(ordered.alias("parts")).where(F.size("parts") > F.col("common"))
+            .select("set_id", F.explode(F.slice("parts", F.col("common") + 1, F.size("parts"))).alias("p")))
+    return components(rare.select(F.col("p.first").alias("a"), F.col("set_id").alias("b"))).select(
+        F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
 def family_tokens(docs: DataFrame, sets: DataFrame, families: DataFrame, length: int) -> DataFrame:
@@ -245,8 +288,9 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFra
     included) and component_id, the smallest doc_id that links reach. Repeated rows are equal
     documents; a null doc_id is never the smallest unless all of a component are null.
     """
-    sets = written(scan_sets(docs, length, percent), "shingle-sets")
-    families = written(find_families(sets), "families")
+    shared = written(shared_parts(docs, length, percent), "shared-parts")
+    sets = written(scan_sets(docs, shared, length, percent), "shingle-sets")
+    families = written(find_families(sets, shared), "families")
     links = written(find_links(family_tokens(docs, sets, families, length), percent), "links")
     joined = components(links.select(F.col("set_id").alias("a"), F.explode("others").alias("b")))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -260,7 +304,7 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFra
         "set_id", "component_id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     empty = F.col("n_shingles") == 0
-    return sets.drop("parts").join(per_set, "set_id", "left").select(
+    return sets.drop("classes").join(per_set, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
         F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -32,19 +32,18 @@ class HashFilter:
     passes is joined with the set itself; the size sent to tasks stays 2**BITS bits.
     """
 
-    BITS = 22
+    BITS = 26
 
     def __init__(self, hashes: DataFrame) -> None:
         """``hashes`` has one column of 64-bit hashes (long)."""
-        column = F.col(hashes.columns[0])
-        slots = hashes.select(
-            F.shiftrightunsigned(column, 64 - self.BITS).cast("int").alias("slot")).distinct()
-        used = np.zeros(1 << self.BITS, bool)
-        used[slots.toArrow().column(0).to_numpy()] = True
-        self.packed = np.packbits(used)
+        slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - self.BITS)
+        bits = (hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+                .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow())
+        self.words = np.zeros(1 << (self.BITS - 6), np.uint64)
+        self.words[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """For each unsigned hash, whether the set may have it."""
-        if not hasattr(self, "_table"):
-            self._table = np.unpackbits(self.packed).view(bool)
-        return self._table[hashes >> np.uint64(64 - self.BITS)]
+        slot = hashes >> np.uint64(64 - self.BITS)
+        found = self.words[slot >> np.uint64(6)] >> (slot & np.uint64(63))
+        return (found & np.uint64(1)).astype(bool)

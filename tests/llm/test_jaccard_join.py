@@ -91,6 +91,16 @@ def test_linked_sets_share_a_part(percent):
             rng.integers(0, changed + 1))).astype(np.uint64)))
         common = len(np.intersect1d(a, b))
         if 100 * common >= percent * (len(a) + len(b) - common):
-            parts, bounds = jaccard_join.part_hashes(
-                np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent, limits)
-            assert set(parts[:bounds[1]]) & set(parts[bounds[1]:])
+            shared = [len(set(parts[:starts[1]]) & set(parts[starts[1]:])) > common.max()
+                      for parts, starts, common in jaccard_join.part_hashes(
+                          np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent, limits)]
+            small, large = np.searchsorted(limits, sorted([len(a), len(b)]))
+            assert shared[0] if small == large else shares_across(a, b, percent, limits)
+
+
+def shares_across(a, b, percent, limits):
+    """Of two sets of adjoining size classes, the smaller has parts for the larger one's."""
+    small, large = sorted([a, b], key=len)
+    parts = jaccard_join.part_hashes(small, np.array([0, len(small)]), percent, limits)[1]
+    others = jaccard_join.part_hashes(large, np.array([0, len(large)]), percent, limits)[0]
+    return len(set(parts[0]) & set(others[0])) > parts[2][0]
