@@ -74,8 +74,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in each document, those that only one source has told from examples."""
     source = F.col("source")
     found = secret_scan.scan_secrets(_table(spark, sf_dir, "documents"), source, source)
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{kind}") for kind in secret_scan.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
                         secret_scan.listed("spans").alias("spans"), "n_live", "n_examples")
 
