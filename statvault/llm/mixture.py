@@ -20,6 +20,7 @@ from statvault.llm.tables import text_key, written
 WEIGHTS = (5, 2, 1)
 SPACE = r"\x20\x09-\x0D"
 _SLICE = 4096  # slots made from one row at a time
+_TASK_SLOTS = 1 << 20
 
 
 def targets(sizes: list[int], share: float = 1.5, most: float = 2.0,
@@ -78,10 +79,12 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0,
                 ranges.append((shard, i, blocks[i], first[i], first[i] + n - 1))
             first[i] += n
     # One row for each block that the mix takes; a long range is cut before its slots are made.
+    # The number of tasks is set by these slots: Spark would go by the few rows they come from.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _TASK_SLOTS)
     slot = (spark.createDataFrame(ranges, "shard int, number int, blocks long, a long, b long")
             .select("shard", "number", "blocks", "b", F.explode(F.sequence("a", "b", F.lit(_SLICE)))
                     .alias("a"))
-            .repartition("shard", "number", "a")
+            .repartition(tasks, "shard", "number", "a")
             .select("shard", "number", "blocks", F.explode(F.sequence(
                 "a", F.least(F.col("b"), F.col("a") + _SLICE - 1))).alias("slot")))
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -99,7 +102,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     inside = (F.least((F.col("block") + 1) * block, start + size)
               - F.greatest(F.col("block") * block, start))
     columns = ["doc_id", "text_key", "size", "source_size", "target"]
-    mixed = (pieces.join(taken, ["number", "block"], "left")
+    # As many rows as the corpus has blocks, which Spark takes for few and would broadcast.
+    mixed = (pieces.join(taken.hint("merge"), ["number", "block"], "left")
              .groupBy("number", "start", *columns)
              .agg(F.sum(inside * F.coalesce("times", F.lit(0))).cast("long").alias("taken")))
     return mixed.select(*columns, "taken").union(
