@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statvault.operators.staging import REFERENCE_KEY, staging_upsert
+from statvault.operators.staging import POINT_KEY, staging_upsert
 
 
 def latest_observation(staging: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def code_collision_report(catalog: DataFrame, staging: DataFrame, updates: DataF
                           run_ts) -> DataFrame:
     """Codes serving several indicators, with the dates each indicator loses.
 
-    Under the reference staging key (which leaves out the indicator) the
+    Under the default staging key (which leaves out the indicator) the
     first indicator stored for a (date, source, code, country, frequency)
     keeps the key; every other indicator's rows for that date are lost.
     """
@@ -50,9 +50,9 @@ def code_collision_report(catalog: DataFrame, staging: DataFrame, updates: DataF
               .where(F.size("indicators") >= 2))
     members = shared.select(*groups, "indicators", F.explode("indicators").alias("indicator"))
     merged = staging_upsert(staging, updates, run_ts).select(
-        *REFERENCE_KEY, F.col("indicator").alias("_holder"))
-    lost = (updates.select(*REFERENCE_KEY, "indicator").distinct()
-            .join(merged, on=list(REFERENCE_KEY), how="inner")
+        *POINT_KEY, F.col("indicator").alias("_holder"))
+    lost = (updates.select(*POINT_KEY, "indicator").distinct()
+            .join(merged, on=list(POINT_KEY), how="inner")
             .where(F.col("_holder") != F.col("indicator"))
             .groupBy("source", "code", "country", "frequency", "indicator")
             .agg(F.countDistinct("date").alias("lost_dates")))

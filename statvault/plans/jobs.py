@@ -135,7 +135,7 @@ def _latest_files(registry: DataFrame, key: list[str]) -> DataFrame:
 
 def parse_stage(t: Tables, run: Run, raw: DataFrame, registry: DataFrame,
                 catalog: DataFrame | None = None, run_ts=DEFAULT_RUN_TS,
-                key=staging.REFERENCE_KEY, file_key=("indicator", "code_name"),
+                key=staging.POINT_KEY, file_key=("indicator", "code_name"),
                 stored: DataFrame | None = None) -> DataFrame:
     """Parse the latest vintages and upsert the kept rows into staging (new version)."""
     catalog = catalog if catalog is not None else t.catalog

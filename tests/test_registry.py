@@ -1,8 +1,11 @@
 import datetime as dt
 
-from payloads import CATALOG_DDL, catalog_row
+from helpers import staging_rows
+from payloads import CATALOG_DDL, catalog_row, responses
+from pyspark.sql import functions as F
 from statvault.operators import catalog as catalog_ops
-from statvault.operators import vintages
+from statvault.operators import quality, vintages
+from statvault.sources.tables import scan_file_registry
 
 MANIFEST_DDL = ("country string, indicator string, url string, file_path string, etag string, "
                 "content_type string, length bigint, load_at timestamp")
@@ -67,3 +70,30 @@ def test_catalog_filter_rules(spark):
     assert sorted(r["category"] for r in got) == ["econ", "other"]
     assert catalog_ops.filter_catalog(cat, "US").count() == 0  # parameter compared as given
     assert catalog_ops.filter_catalog(cat).count() == 3
+
+
+def test_registry_selection_is_exact(spark):
+    reg = _registry(spark, [(1, "f/a.csv", "A", "CA", None, T0), (2, "f/b.csv", "a", "CB", None, T0)])
+
+    def ids(**selection):
+        return sorted(r["id"] for r in scan_file_registry(reg, **selection).collect())
+
+    assert ids() == ids(country="uk", sources=["ons", "bls"]) == [1, 2]
+    assert ids(indicator="A") == [1]
+    assert ids(country="UK") == ids(sources=["bls"]) == []
+    assert scan_file_registry(reg, indicator="A").columns == reg.columns
+
+
+def test_constraint_violations(spark):
+    staging = staging_rows(spark, [(1, "2024-01-01", 1, "raw"), (2, "2024-01-01", 2, "raw"),
+                                   (2, "2024-02-01", 3, "raw")])
+    staging = staging.withColumn("description", F.when(F.col("id") == 2, F.col("description")))
+    reg = _registry(spark, [(1, "f/a.csv", "A", None, None, T0), (2, "f/a.csv", "B", "CB", None, T0)])
+    bodies = ['{"a": 1, "b": 2}', '{"b":2,"a":1}', '{"a": 2}', "not json", "not json"]
+    raw = responses(spark, [(i, "us", "X", "fred", body) for i, body in enumerate(bodies)])
+    rows = quality.check_table_constraints(staging, reg, raw).collect()
+    assert len(rows) == 26
+    assert {(r["tbl"], r["rule"]): r["violations"] for r in rows if r["violations"]} == {
+        ("staging", "unique:date,source,code,country,frequency"): 1, ("staging", "unique:id"): 1,
+        ("staging", "not_null:description"): 1, ("file_registry", "not_null:code_name"): 1,
+        ("responses", "unique:body"): 1}

@@ -57,7 +57,7 @@ def _updates(spark, rows):
     return spark.createDataFrame(out, UPDATES_DDL)
 
 
-def test_upsert_reference_key_keeps_first_indicator(spark):
+def test_upsert_default_key_keeps_first_indicator(spark):
     d = dt.date(2024, 1, 1)
     upd = _updates(spark, [(d, "CPI_MoM", "mom", "300", T0, 0),
                            (d, "CPI_YoY", "yoy", "301", T0 + dt.timedelta(1), 0)])
