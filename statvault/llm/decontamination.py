@@ -181,5 +181,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """``docs`` without the documents that :func:`find_contamination` calls contaminated."""
     found = find_contamination(docs, items, window, share).where("contaminated").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & text_key(docs["text"]).eqNullSafe(F.col("_key")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"])
+                     & text_key(docs["text"]).eqNullSafe(found["_key"]), "left_anti")

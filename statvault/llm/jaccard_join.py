@@ -313,10 +313,19 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFra
 def drop_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component of :func:`join_similar`: the smallest.
 
-    Empty documents stay. Rows that repeat a kept doc_id and text also count as one.
+    Empty documents stay. Of rows that repeat a doc_id and text, one stays.
     """
     found = join_similar(docs, length, percent)
-    keep = found.where("component_id is null or doc_id = component_id").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & text_key(docs["text"]).eqNullSafe(F.col("_key")), "left_semi")
+    keep = written(
+        found.where("component_id is null or doc_id = component_id")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        .agg(F.count("*").alias("_rows")), "kept-documents")
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"])
+                         & text_key(docs["text"]).eqNullSafe(keys["_key"]), how)
+
+    # Only rows that repeat are compared with one another, so that other texts aren't moved again.
+    once = matching(keep.where("_rows = 1"), "left_semi")
+    repeated = matching(keep.where("_rows > 1"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(repeated)

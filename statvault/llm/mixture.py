@@ -120,10 +120,12 @@ def repeat_to_targets(docs: DataFrame, **options) -> DataFrame:
     mixed = mix_sources(docs, **options).where("taken > 0")
     ratio = F.avg(F.col("taken") / F.col("size"))
     odds = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text_key"), F.lit(1 << 20)) / (1 << 20)
+    # One row for each copy, so that the join repeats the documents.
     copies = (mixed.groupBy("doc_id", "text_key").agg(ratio.alias("ratio"))
               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
                       F.floor(F.col("ratio") + odds).cast("int").alias("_copies"))
-              .where("_copies > 0"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & text_key(docs["text"]).eqNullSafe(F.col("_key"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+              .where("_copies > 0")
+              .select("_id", "_key", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])
+                     & text_key(docs["text"]).eqNullSafe(copies["_key"])).select(
+        *[docs[c] for c in docs.columns])

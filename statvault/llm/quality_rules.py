@@ -29,7 +29,10 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(f"[^{SPACE}]"))
-    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count("text", F.lit(pattern)).cast("long")
+
     read = docs.select("doc_id", text.alias("text")).select(
         "doc_id", (F.length("text") - count(f"[{SPACE}]")).cast("long").alias("word_chars"),
         count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_upper"),

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statvault.llm.tables import written
@@ -98,12 +98,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         revisits.alias("r"), F.col("c.page_id") == F.col("r._page"), "left")
     chunks = chunks.where("origin is null or chunk = 1")
     revisit = F.col("origin").isNotNull()
-    name = lambda page, *more: F.concat(F.lit("<urn:page:"), page, *more, F.lit(">"))
+
+    def name(page: Column, *more: Column) -> Column:
+        return F.concat(F.lit("<urn:page:"), page, *more, F.lit(">"))
+
+    def line(key: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit("\r\n"))
+
     page = F.coalesce("page_id", F.lit(""))
     data = F.when(revisit, F.lit(b"")).otherwise(F.col("data"))
     digest = F.when(revisit, F.col("digest")).otherwise(F.col("digest_so_far"))
     several = ~revisit & ((F.col("chunk") > 1) | ~F.col("last"))
-    line = lambda key, value: F.concat(F.lit(f"{key}: "), value.cast("string"), F.lit("\r\n"))
     header = F.concat(
         F.lit(BEGIN),
         line("WARC-Type", F.when(revisit, "revisit").when(F.col("chunk") > 1, "continuation")
@@ -126,7 +131,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", BEGIN).text(path).where("value != ''")
     header = F.substring_index("value", "\r\n\r\n", 1)
     read = lines.select(header.alias("header"), F.col("value").cast("binary").alias("record"))
-    field = lambda pattern: F.regexp_extract("header", f"(?m)^{pattern}\r?$", 1)
+
+    def field(pattern: str) -> Column:
+        return F.regexp_extract("header", f"(?m)^{pattern}\r?$", 1)
+
     return read.select(
         F.nullif(field("WARC-Record-ID: <urn:page:(.*):[0-9]+>"), F.lit("")).alias("page_id"),
         field("WARC-Type: (.*?)").alias("type"),

@@ -71,12 +71,13 @@ def test_odd_rows(spark):
     docs = [(5, "A b  C\td"), (3, "a B c d"), (3, "a B c d"), (7, None), (8, ""), (9, " \n"),
             (10, "one"), (4, "ONE"), (None, "one"), (None, None), (11, "é è ê"), (12, "É è ê"),
             (13, "x " * 30_000), (14, "x x x")]
-    frame = spark.createDataFrame([(d, t, "a", 1) for d, t in docs],
-                                  "doc_id long, text string, set_id string, family int")
+    frame = spark.createDataFrame([(d, t, "a", 1, 2) for d, t in docs],
+                                  "doc_id long, text string, set_id string, family int, _id int")
     assert result(join_similar(frame, 3, 90)) == expected(docs, 3, 90)
     kept = drop_similar(frame, 3, 90)
     assert kept.columns == frame.columns
-    assert {r.doc_id for r in kept.collect()} == {3, 4, 7, 8, 9, 11, 12, 13, None}
+    ids = [r.doc_id for r in kept.collect()]
+    assert sorted(ids, key=str) == sorted([3, 4, 7, 8, 9, 11, 12, 13, None], key=str)
     assert result(join_similar(frame.limit(0), 3, 90)) == []
 
 
