@@ -106,19 +106,35 @@ def _finish(exploded: DataFrame) -> DataFrame:
         reason.alias("reject_reason"), *CARRIED)
 
 
-def normalize_routes(matched: DataFrame, routes=None) -> DataFrame:
+# Route of responses that no parser takes.
+NO_ROUTE = "no_route"
+
+
+def _unrouted(parsers) -> Column:
+    """Whether a response's (source, freq) is none of the pairs in ``parsers``."""
+    known = F.lit(False)
+    for source, freq in parsers:
+        known = known | ((F.col("source") == source) & (F.col("freq") == freq))
+    return ~F.coalesce(known, F.lit(False))
+
+
+def normalize_routes(matched: DataFrame, routes=None, parsers=None) -> DataFrame:
     """All built-in API routes in one pass: one scan, one typed parse per body.
 
     Each body's observations are put in a common element shape and exploded
     once with their positions. Bodies failing the payload contract give one
     bad_payload row, national-accounts monthly series without a code one
     no_code row; responses whose status is not success give nothing.
-    ``routes`` limits the work to some route names (default: all).
+    ``routes`` limits the work to some route names (default: all). ``parsers``
+    are all (source, freq) pairs that have a parser, here or elsewhere; if
+    given, successful responses of any other pair give one no_route row.
     """
     routes = list(routes) if routes is not None else list(BUILT_IN)
     r = F.col("_route")
-    df = matched.withColumn("_route", route_of(F.col("source"), F.col("freq")))
-    df = df.where(r.isin(*routes))
+    route = route_of(F.col("source"), F.col("freq"))
+    if parsers is not None:
+        route = F.when(_unrouted(parsers), F.lit(NO_ROUTE)).otherwise(route)
+    df = matched.withColumn("_route", route).where(r.isin(*routes, NO_ROUTE))
     families = {"bls": ["bls_monthly"], "fred": ["fred_monthly", "fred_weekly"],
                 "bea": ["bea_monthly", "bea_quarterly"]}
     used = [f for f, names in families.items() if any(n in routes for n in names)]
@@ -143,7 +159,7 @@ def normalize_routes(matched: DataFrame, routes=None) -> DataFrame:
         elements = F.when(test, arr) if elements is None else elements.when(test, arr)
     reason = F.when(missing.isNotNull(), F.lit("bad_payload"))
     reason = F.when((r == "bea_monthly") & F.col("code_name").isNull(),
-                    F.lit("no_code")).otherwise(reason)
+                    F.lit("no_code")).when(r == NO_ROUTE, F.lit(NO_ROUTE)).otherwise(reason)
     one = F.array(F.lit(None).cast(ELEMENT))
     # The reject reason is projected once, then read by the explode.
     parsed = parsed.withColumn("_body_reason", reason)
@@ -169,16 +185,6 @@ def normalize_routes(matched: DataFrame, routes=None) -> DataFrame:
     return _distinct(_finish(shaped))
 
 
-def _rejected_bodies(bodies: DataFrame, reason: Column) -> DataFrame:
-    """One row per body with no parsed points."""
-    return bodies.select(
-        "response_id", "category", F.lit(None).cast("int").alias("pos"), "country", "indicator",
-        "source", "code_name", "freq", "calc", F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("decimal(20,4)").alias("value"),
-        F.lit(None).cast(FOOTNOTES_TYPE).alias("footnotes"), reason.alias("reject_reason"),
-        *CARRIED)
-
-
 def _distinct(obs: DataFrame) -> DataFrame:
     # Landed files listed twice give identical rows; keep one per element.
     return obs.dropDuplicates(["response_id", "category", "pos"])
@@ -218,16 +224,6 @@ BUILT_IN = {
 }
 
 
-def unrouted(matched: DataFrame, routes) -> DataFrame:
-    """One no_route row per successful response whose (source, freq) has no parser."""
-    known = F.lit(False)
-    for source, freq in routes:
-        known = known | ((F.col("source") == source) & (F.col("freq") == freq))
-    rows = matched.where(~F.coalesce(known, F.lit(False)))
-    once = rows.select("*", F.explode(F.when(_ok(rows), F.array(F.lit(True)))).alias("_one"))
-    return _distinct(_rejected_bodies(once, F.lit("no_route")))
-
-
 def only_successful(matched: DataFrame) -> DataFrame:
     """Rows of ``matched_responses`` whose status is success, for custom parsers."""
     return matched.where(_ok(matched)).drop("_status", "_resp_source")

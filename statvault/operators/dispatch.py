@@ -60,7 +60,8 @@ def normalize_api(matched: DataFrame, normalizers: Normalizers | None = None) ->
     routes = (normalizers or Normalizers()).routes()
     built_in = [api.ROUTES[pair] for pair, fn in routes.items()
                 if pair in api.ROUTES and fn is api.BUILT_IN[api.ROUTES[pair]]]
-    frames = [api.normalize_routes(matched, built_in).select(*api.OBS_COLUMNS, *api.CARRIED)]
+    frames = [api.normalize_routes(matched, built_in, parsers=routes).select(
+        *api.OBS_COLUMNS, *api.CARRIED)]
     for (source, freq), fn in routes.items():
         if ((source, freq) in api.ROUTES
                                 and api.ROUTES[(source, freq)] in built_in):
@@ -68,7 +69,6 @@ def normalize_api(matched: DataFrame, normalizers: Normalizers | None = None) ->
         routed = api.only_successful(matched).where(
             (F.col("source") == source) & (F.col("freq") == freq))
         frames.append(fn(routed).select(*api.OBS_COLUMNS, *api.CARRIED))
-    frames.append(api.unrouted(matched, routes.keys()).select(*api.OBS_COLUMNS, *api.CARRIED))
     return _union(frames)
 
 

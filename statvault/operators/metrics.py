@@ -9,10 +9,13 @@ so its size is bounded by its history, not by the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statvault.functions.periods import month_index
+from statvault.operators.sequence import join_null_safe
 
 SERIES = ["country", "indicator", "method"]
 VALUE_TYPE = "decimal(20,4)"
@@ -85,6 +88,24 @@ def order_mart(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.col("date").desc(), "id")
 
 
+def mart_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of the mart ``after`` that are new, or whose value or prev_value isn't that of ``before``.
+
+    Both marts have one row per ``key``, where null equals null. A revised value also changes
+    the rows that are compared with it, so these are listed too.
+    """
+    compared = ["value", "prev_value", "final_metric"]
+    old = before.select(*key, *[F.col(c).alias(f"old_{c}") for c in compared],
+                        F.lit(True).alias("_stored"))
+    paired = join_null_safe(after, old, key, "left")
+    same = (F.col("value").eqNullSafe(F.col("old_value"))
+            & F.col("prev_value").eqNullSafe(F.col("old_prev_value")))
+    change = F.when(F.col("_stored").isNull(), "insert").when(~same, "update")
+    columns = [c for name in compared for c in (f"old_{name}", name)]
+    return (paired.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*key, "indicator", "method", "change", *columns))
+
+
 def final_metric(staging: DataFrame) -> DataFrame:
     return build_mart(staging).select("id", "method", "prev_value", "final_metric")
 

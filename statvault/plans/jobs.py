@@ -155,6 +155,18 @@ def materialize_mart(staging_df: DataFrame, run: Run) -> DataFrame:
     return mart
 
 
+def mart_changes(staging_df: DataFrame, updates: DataFrame, run: Run,
+                 run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Merge ``updates`` into staging, rebuild the mart and publish the rows that changed.
+
+    Staging, mart and changes are new tables of this run; what was read stays as it is.
+    """
+    merged = run.write(staging.staging_upsert(staging_df, updates, run_ts), "staging")
+    mart = materialize_mart(merged, run)
+    return run.write(metrics.mart_changes(metrics.build_mart(staging_df), mart, staging.POINT_KEY),
+                     "mart_changes")
+
+
 def end_to_end(t: Tables, run: Run, country: str | None = None, indicator: str | None = None,
                sources: Iterable[str] = (), run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Store, parse, upsert and mart for one selection of indicators.

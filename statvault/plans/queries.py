@@ -434,6 +434,12 @@ def materialize_mart(spark: SparkSession, root: str) -> DataFrame:
     return jobs.materialize_mart(_staging(spark, root), Run(spark, "materialize_mart"))
 
 
+def mart_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Mart rows that the landed staging updates add or change."""
+    t = _t(spark, root)
+    return jobs.mart_changes(t.staging, t.staging_updates, Run(spark, "mart_changes"), RUN_TS)
+
+
 def mart_ordered(spark: SparkSession, root: str) -> DataFrame:
     return metrics.order_mart(metrics.build_mart(_staging(spark, root)))
 

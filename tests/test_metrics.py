@@ -1,8 +1,10 @@
-
 import pytest
-
 from helpers import duck_bag, duck_from_parquet, spark_bag, staging_rows
+from pyspark.sql import functions as F
+
 from statvault.operators import metrics
+from statvault.plans import jobs
+from statvault.plans.store import Run
 
 SERIES = [  # (id, date, value): one monthly series with gaps and zero bases
     (1, "2023-01-01", 100), (2, "2023-02-01", 110), (3, "2023-04-01", 0),
@@ -82,3 +84,21 @@ def test_mart_matches_reference_sql(spark, sf001):
     con = duck_from_parquet(sf001, ["staging"])
     want = duck_bag(con, metrics.MART_REFERENCE_SQL, ["id", "prev_value", "final_metric"])
     assert got == want
+
+
+def test_mart_changes_lists_revised_rows_and_those_compared_with_them(spark):
+    stored = staging_rows(spark, [(1, "2024-01-01", 100, "mom"), (2, "2024-02-01", 110, "mom"),
+                                  (3, "2024-03-01", 120, "mom"), (4, "2024-06-01", None, "mom")])
+    landed = staging_rows(spark, [(0, "2024-01-01", 105, "mom"), (0, "2024-03-01", 120, "mom"),
+                                  (0, "2024-04-01", 130, "mom")])
+    updates = landed.drop("id", "processed").select(
+        "*", F.lit("2024-05-01").cast("timestamp").alias("load_at"), F.lit(0).alias("pos"))
+    run = Run(spark, "test_mart_changes")
+    found = jobs.mart_changes(stored, updates, run)
+    rows = [(r.date.month, r.change, r.old_value, r.value, r.old_prev_value, r.prev_value)
+            for r in found.orderBy("date").collect()]
+    assert rows == [(1, "update", 100, 105, None, None), (2, "update", 110, 110, 100, 105),
+                    (4, "insert", None, 130, None, 120)]
+    again = jobs.mart_changes(spark.read.parquet(run.table("staging")), updates,
+                              Run(spark, "test_mart_changes"))
+    assert again.count() == 0

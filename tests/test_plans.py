@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from statvault.operators import api, metrics, vintages
+from statvault.operators import api, dispatch, metrics, vintages
 from statvault.plans.tables import Tables
 from statvault.sources import tables as sources
 
@@ -51,3 +51,9 @@ def test_latest_vintage_does_not_shuffle_bodies(spark, sf001):
     # bodies move only for the one chosen response per series.
     picks = [b for b in _shuffles(plan) if "hashpartitioning(code_name" in b]
     assert len(picks) == 2 and all("body" not in b for b in picks)
+
+
+def test_responses_are_scanned_once_for_all_routes(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(dispatch.normalize_api(api.matched_responses(t.responses, t.catalog)))
+    assert len(re.findall(r"Location: .*responses\.parquet", plan)) == 1
