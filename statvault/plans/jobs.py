@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.functions.notes import FOOTNOTES_TYPE
-from statvault.operators import api, dispatch, files, metrics, quality, staging, vintages
+from statvault.operators import api, dispatch, files, history, metrics, quality, staging, vintages
 from statvault.functions.payloads import payload_checksum
 from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
@@ -155,6 +155,21 @@ def materialize_mart(staging_df: DataFrame, run: Run) -> DataFrame:
     return mart
 
 
+def vintage_retention(t: Tables, run: Run) -> DataFrame:
+    """Split the raw store into what point-in-time history needs and what can be archived.
+
+    All responses are written, unaltered, to one new table in two parts: archived=false is the
+    new store, archived=true the archive of redundant responses.
+    """
+    verdicts = run.write(history.vintage_retention(
+        t.responses, all_observations(t.responses, t.catalog)), "retention")
+    redundant = verdicts.where("status = 'redundant'").select("response_id", F.lit(True).alias("_archive"))
+    split = t.responses.join(redundant, "response_id", "left").withColumn(
+        "archived", F.coalesce("_archive", F.lit(False))).drop("_archive")
+    run.write(split, "responses", partition_by=["archived"])
+    return verdicts
+
+
 def mart_changes(staging_df: DataFrame, updates: DataFrame, run: Run,
                  run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Merge ``updates`` into staging, rebuild the mart and publish the rows that changed.

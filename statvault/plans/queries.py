@@ -504,6 +504,11 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.revision_summary(_api_observations(spark, root))
 
 
+def vintage_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed responses point-in-time history needs; the others go to an archive."""
+    return jobs.vintage_retention(_t(spark, root), Run(spark, "vintage_retention"))
+
+
 def fetch_cadence(spark: SparkSession, root: str) -> DataFrame:
     return vintages.fetch_cadence(_t(spark, root).responses)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from helpers import spark_bag
 from pyspark.sql import functions as F
 
 from statvault.operators import history
@@ -144,3 +145,38 @@ def test_release_calendar_brute_force(spark, data_dir):
             None if r["median_gap_days"] is None else round(r["median_gap_days"], 6))
            for r in queries.release_calendar(spark, root).collect()}
     assert got == want
+
+
+def test_vintage_retention_brute_force_and_lossless(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    run = Run(spark, "test_vintage_retention")
+    found = {r.response_id: (r.status, r.new_dates, r.changed_dates)
+             for r in jobs.vintage_retention(t, run).collect()}
+    vintages = {}
+    for r in _per_vintage(_kept(spark, t.root)):
+        vintages.setdefault((r["country"], r["indicator"]), {}).setdefault(
+            (r["load_at"], r["response_id"]), {})[r["date"]] = r["value"]
+    want = {r.response_id: ("no_data", 0, 0) for r in t.responses.select("response_id").collect()}
+    for series in vintages.values():
+        known = {}
+        for vintage in sorted(series):
+            points = series[vintage]
+            new = len(points.keys() - known.keys())
+            changed = sum(d in known and known[d] != v for d, v in points.items())
+            status = "needed" if new or changed or vintage == max(series) else "redundant"
+            want[vintage[1]] = (status, new, changed)
+            known.update(points)
+    assert found == want
+    assert {status for status, *_ in found.values()} == {"needed", "redundant", "no_data"}
+
+    split = spark.read.parquet(run.table("responses"))
+    columns = t.responses.columns
+    assert spark_bag(split.select(*columns)) == spark_bag(t.responses)
+    store = split.where("not archived").select(*columns)
+    left = jobs.all_observations(store, t.catalog)
+    again = history.vintage_retention(store, left)
+    assert again.where("status = 'redundant'").isEmpty()
+    point = ["country", "indicator", "date", "value"]
+    before = history.as_of_snapshot(jobs.all_observations(t.responses, t.catalog), "2025-07-01")
+    after = history.as_of_snapshot(left, "2025-07-01")
+    assert spark_bag(before.select(*point)) == spark_bag(after.select(*point))
