@@ -52,17 +52,21 @@ def deal(rng: Random, rows: list[int], columns: list[int]) -> list[list[int]]:
 
 
 def running_total(df: DataFrame, group: str, order: list[Column], value: Column, name: str,
-                  pieces: int = 256) -> DataFrame:
+                  pieces: int = 256, narrow: DataFrame | None = None) -> DataFrame:
     """``df`` with the sum of ``value`` over earlier rows of the same ``group`` as ``name``.
 
     Rows stand in the order of a hash of ``order``, so groups are in random order. A group is
     cut into ``pieces`` by that hash: each is summed alone and then moved by the total of the
-    pieces before it, so that one large group still spreads over many tasks.
+    pieces before it, so that one large group still spreads over many tasks. These totals are
+    read from ``narrow`` if given: the same rows, without columns that are costly to read.
     """
-    df = df.withColumn("_hash", F.xxhash64(F.lit(name), *order)).withColumn(
-        "_piece", F.shiftrightunsigned("_hash", 40) % pieces)
+    def cut(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_hash", F.xxhash64(F.lit(name), *order)).withColumn(
+            "_piece", F.shiftrightunsigned("_hash", 40) % pieces)
+
+    df, narrow = cut(df), cut(df if narrow is None else narrow)
     before = W.partitionBy(group).orderBy("_piece").rowsBetween(W.unboundedPreceding, -1)
-    moved = (df.groupBy(group, "_piece").agg(F.sum(value).alias("_sum"))
+    moved = (narrow.groupBy(group, "_piece").agg(F.sum(value).alias("_sum"))
              .select(group, "_piece", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_moved")))
     inside = (W.partitionBy(group, "_piece").orderBy("_hash", *order)
               .rowsBetween(W.unboundedPreceding, -1))

@@ -4,14 +4,14 @@ Each source's words stand in one long row, cut into blocks of fixed length. The
 blocks that an output shard takes from each source is a multinomial draw, given that all
 shards together meet the targets. A source's slots go through pseudorandom permutations of its
 block numbers, one for each pass over the source, so no block comes a second time before all
-have come once. Slots and blocks are then joined by number.
+have come once. Slots and packed blocks are then joined by number, which gives the mix.
 """
 
 from __future__ import annotations
 
 from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, permuted, running_total
@@ -19,6 +19,7 @@ from statvault.llm.tables import text_key, written
 
 WEIGHTS = (5, 2, 1)
 SPACE = r"\x20\x09-\x0D"
+_WORD = f"(?:[^{SPACE}]++[{SPACE}]*+)"  # with the white space after it
 _SLICE = 4096  # slots made from one row at a time
 _TASK_SLOTS = 1 << 20
 
@@ -42,90 +43,150 @@ def targets(sizes: list[int], share: float = 1.5, most: float = 2.0,
     return found
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0,
-                weights: tuple[int, ...] = WEIGHTS, block: int = 128, shards: int = 64,
-                seed: int = 1) -> DataFrame:
-    """How many words of each document a mix of ``share`` times all words takes.
+def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...]
+          ) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """Documents with their place in the row of their source, without and with their columns.
 
-    ``docs`` has doc_id, text and source; other columns are ignored. Sources are taken in the
-    order of their code points, null last, when ``weights`` are dealt. Returns one row per row
-    of ``docs``: doc_id, text_key, size (words), source_size, target (of the source) and taken
-    (repeats counted, at most ``most`` times the size). Texts without words, null ones too,
-    have size 0 and are never taken. Only a row for each source passes through the driver.
+    The first table has doc_id, text_key, size, number (of the source), source_size, target and
+    start (the words before; null without words). The second has number, source_size, target,
+    size, start and row (all columns of ``docs``) for documents with words. The list has source,
+    size and target by number.
     """
     spark = docs.sparkSession
-    sized = written(docs.select(
-        "doc_id", text_key(F.col("text")).alias("text_key"), F.col("source").cast("string"),
-        F.coalesce(F.regexp_count("text", F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
-        .alias("size")), "document-sizes")
+    columns = [F.col("doc_id"), text_key(F.col("text")).alias("text_key"),
+               F.col("source").cast("string").alias("source"),
+               F.coalesce(F.regexp_count("text", F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
+               .alias("size")]
+    sized = written(docs.select(*columns), "document-sizes")
     sources = sorted(((r.source, r.size) for r in
                       sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                      key=lambda x: (x[0] is None, x[0] or ""))
-    sizes = [size for _, size in sources]
-    target = targets(sizes, share, most, weights)
-    blocks = [-(-size // block) for size in sizes]
+    target = targets([size for _, size in sources], share, most, weights)
+    found = [(source, size, t) for (source, size), t in zip(sources, target, strict=True)]
+    plan = F.broadcast(spark.createDataFrame(
+        [(i, *x) for i, x in enumerate(found)],
+        "number int, _source string, source_size long, target double"))
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.join(plan, df["source"].eqNullSafe(plan["_source"])).drop("source", "_source")
+
+    order = [F.col("doc_id"), F.col("text_key")]
+    short = numbered(sized)
+    worded = short.where("size > 0")
+    full = numbered(docs.select(*columns, F.struct(*docs.columns).alias("row"))).where("size > 0")
+    laid = running_total(worded, "number", order, F.col("size"), "start")
+    return (laid.unionByName(short.where("size = 0").withColumn("start", F.lit(None).cast("long"))),
+            running_total(full, "number", order, F.col("size"), "start", narrow=worded), found)
+
+
+def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: int, shards: int,
+               seed: int) -> DataFrame:
+    """One row for each block that the mix takes: shard, slot (place in it), source, number, block."""
+    blocks = [-(-size // block) for _, size, _ in sources]
     slots = [min(int(most * n), round(n * t / size)) if size else 0
-             for n, t, size in zip(blocks, target, sizes, strict=True)]
-    plan = spark.createDataFrame(
-        [(i, s, size, t, n) for i, ((s, size), t, n) in
-         enumerate(zip(sources, target, blocks, strict=True))],
-        "number int, source string, source_size long, target double, blocks long")
+             for n, (_, size, t) in zip(blocks, sources, strict=True)]
     total = sum(slots)
-    drawn = deal(Random(seed), [total // shards + (i < total % shards) for i in range(shards)], slots)
+    lengths = [total // shards + (i < total % shards) for i in range(shards)]
     first, ranges = [0] * len(slots), []
-    for shard, counts in enumerate(drawn):
+    for shard, counts in enumerate(deal(Random(seed), lengths, slots)):
+        before = 0
         for i, n in enumerate(counts):
             if n:
-                ranges.append((shard, i, blocks[i], first[i], first[i] + n - 1))
+                ranges.append((shard, lengths[shard], before - first[i], sources[i][0], i, blocks[i],
+                               first[i], first[i] + n - 1))
             first[i] += n
-    # One row for each block that the mix takes; a long range is cut before its slots are made.
+            before += n
+    # A long range is cut before its slots are made.
     # The number of tasks is set by these slots: Spark would go by the few rows they come from.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _TASK_SLOTS)
-    slot = (spark.createDataFrame(ranges, "shard int, number int, blocks long, a long, b long")
-            .select("shard", "number", "blocks", "b", F.explode(F.sequence("a", "b", F.lit(_SLICE)))
-                    .alias("a"))
-            .repartition(tasks, "shard", "number", "a")
-            .select("shard", "number", "blocks", F.explode(F.sequence(
-                "a", F.least(F.col("b"), F.col("a") + _SLICE - 1))).alias("slot")))
-    turn = F.floor(F.col("slot") / F.col("blocks"))
-    taken = slot.select("number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"),
-                                           F.lit(seed), F.col("number"), turn).alias("block"))
-    taken = taken.groupBy("number", "block").agg(F.count("*").alias("times"))
-
-    placed = sized.join(F.broadcast(plan.drop("blocks")), sized["source"].eqNullSafe(plan["source"])
-                        ).drop("source")
-    start, size = F.col("start"), F.col("size")
-    laid = running_total(placed.where("size > 0"), "number", [F.col("doc_id"), F.col("text_key")],
-                         size, "start")
-    pieces = laid.withColumn("block", F.explode(F.sequence(
-        F.floor(start / block), F.floor((start + size - 1) / block))))
-    inside = (F.least((F.col("block") + 1) * block, start + size)
-              - F.greatest(F.col("block") * block, start))
-    columns = ["doc_id", "text_key", "size", "source_size", "target"]
-    # As many rows as the corpus has blocks, which Spark takes for few and would broadcast.
-    mixed = (pieces.join(taken.hint("merge"), ["number", "block"], "left")
-             .groupBy("number", "start", *columns)
-             .agg(F.sum(inside * F.coalesce("times", F.lit(0))).cast("long").alias("taken")))
-    return mixed.select(*columns, "taken").union(
-        placed.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken")))
-
-
-def repeat_to_targets(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each document as often as the mix takes it, whole, so 0, 1 or 2 times.
-
-    A document taken one and a half times comes twice or once, as a hash of it decides with
-    even odds, so that sources still come near their targets. Rows that repeat in ``docs``
-    share their number of copies. Options are those of :func:`mix_sources`.
+    kept = ["shard", "length", "shift", "source", "number", "blocks"]
+    turns = (spark.createDataFrame(ranges, "shard int, length long, shift long, source string, "
+                                           "number int, blocks long, a long, b long")
+             .select(*kept, "b", F.explode(F.sequence("a", "b", F.lit(_SLICE))).alias("a"))
+             .repartition(tasks, "shard", "number", "a")
+             .select(*kept, F.explode(F.sequence(
+                 "a", F.least(F.col("b"), F.col("a") + _SLICE - 1))).alias("turn")))
+    turn, blocks_ = F.col("turn"), F.col("blocks")
+    return turns.select(
+        "shard", permuted(turn + F.col("shift"), F.col("length"), F.lit(seed), F.lit("slot"),
+                          F.col("shard")).alias("slot"), "source", "number",
+        permuted(turn % blocks_, blocks_, F.lit(seed), F.col("number"), F.floor(turn / blocks_))
+        .alias("block"))
+
+
+def pack_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """The blocks of all sources: number, block, words and parts.
+
+    ``words`` is the text of the block, documents apart by a line end. ``parts`` has for each
+    document in it the start of the document in its source's row and its words in the block.
+    """
+    start, end, at = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block
+    # A document's first piece fills up the block in which it starts.
+    cut = F.concat(F.lit(f"^[{SPACE}]*+{_WORD}{{1,"), (block - start % block).cast("string"),
+                   F.lit(f"}}+|{_WORD}{{1,{block}}}+"))
+    pieces = (rows.select("number", "start", "size", F.posexplode(
+        F.regexp_extract_all("row.text", cut, F.lit(0))).alias("piece", "text"))
+        .withColumn("block", F.floor(start / block) + F.col("piece"))
+        .select("number", "block", F.struct(
+            "start", (F.least(at + block, end) - F.greatest(at, start)).alias("size"), "text")
+            .alias("part")))
+    return (pieces.groupBy("number", "block").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+            .select("number", "block", F.array_join("parts.text", "\n").alias("words"),
+                    F.transform("parts", lambda x: F.struct(x["start"], x["size"])).alias("parts")))
+
+
+def mix_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0,
+               weights: tuple[int, ...] = WEIGHTS, block: int = 128, shards: int = 64,
+               seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """A mix of ``share`` times all words, and the documents' places in their sources' rows.
+
+    The mix is written and has one row for each block taken: shard, slot (0 and up in each
+    shard), source, words (the text), number (of the source) and parts (see
+    :func:`pack_blocks`). The other table is the first of :func:`place`.
+    """
+    laid, rows, sources = place(docs.select("doc_id", "text", "source"), share, most, weights)
+    slots = draw_slots(docs.sparkSession, sources, most, block, shards, seed)
+    # As many slots as the mix has blocks, which Spark takes for few and would broadcast.
+    mix = pack_blocks(rows, block).join(slots.hint("merge"), ["number", "block"]).select(
+        "shard", "slot", "source", "words", "number", "parts")
+    return written(mix, "mixed-blocks", compression="zstd"), laid
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document the mix of :func:`mix_blocks` has.
+
+    ``docs`` has doc_id, text and source; other columns are ignored. Sources are taken in the
+    order of their code points, null last, when ``weights`` are dealt. Returns one row per row
+    of ``docs``: doc_id, text_key, size (words), source_size, target (of the source) and taken
+    (repeats counted, at most ``most`` times the size). Texts without words, null ones too,
+    have size 0 and are never taken. Only a row for each source passes through the driver.
+    """
+    mix, laid = mix_blocks(docs, **options)
+    taken = (mix.select("number", F.explode("parts").alias("part"))
+             .groupBy("number", F.col("part.start").alias("start"))
+             .agg(F.sum("part.size").alias("taken")))
+    return laid.join(taken, ["number", "start"], "left").select(
+        "doc_id", "text_key", "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def repeat_to_targets(docs: DataFrame, share: float = 1.5, most: float = 2.0,
+                      weights: tuple[int, ...] = WEIGHTS, **_: int) -> DataFrame:
+    """``docs`` repeated or left out so that each source has its target of words.
+
+    A source's documents are taken in random order, again from the first after the last, until
+    the target is met. They stay whole but for the last one taken, whose text ends where the
+    target does; its other columns stay as they are. Takes the options of :func:`mix_blocks`;
+    those for blocks and shards change nothing here.
     """
-    mixed = mix_sources(docs, **options).where("taken > 0")
-    ratio = F.avg(F.col("taken") / F.col("size"))
-    odds = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text_key"), F.lit(1 << 20)) / (1 << 20)
-    # One row for each copy, so that the join repeats the documents.
-    copies = (mixed.groupBy("doc_id", "text_key").agg(ratio.alias("ratio"))
-              .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                      F.floor(F.col("ratio") + odds).cast("int").alias("_copies"))
-              .where("_copies > 0")
-              .select("_id", "_key", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])
-                     & text_key(docs["text"]).eqNullSafe(copies["_key"])).select(
-        *[docs[c] for c in docs.columns])
+    _, rows, _ = place(docs, share, most, weights)
+    goal, size = F.round("target").cast("long"), F.col("size")
+    passes = F.floor(goal / F.col("source_size"))
+    rest = F.least(size, goal - passes * F.col("source_size") - F.col("start"))
+    copies = F.concat(F.array_repeat(size, passes.cast("int")),
+                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
+    start = F.regexp_substr("row.text", F.concat(
+        F.lit(f"^[{SPACE}]*+{_WORD}{{"), F.col("words").cast("string"), F.lit("}+")))
+    text = F.when(F.col("words") < size, start).otherwise(F.col("row.text"))
+    return rows.select("row", "size", F.explode(copies).alias("words")).select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from statvault.session import new_run_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written to the shared work folder, with these Parquet options, and read back.
 
     Later steps then read the files instead of computing ``df`` again, also after an
     executor is lost.
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, hypergeometric, permuted
-from statvault.llm.mixture import mix_sources, repeat_to_targets, targets
+from statvault.llm.mixture import mix_blocks, mix_sources, repeat_to_targets, targets
 from statvault.llm.sharding import shuffle_into_shards
 
 
@@ -78,3 +78,37 @@ def test_mixture(spark, sf001):
     copies = Counter(r.doc_id for r in repeated.collect())
     assert max(n for d, n in copies.items() if d != -4) == 2 and len(copies) > docs.count() / 2
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mixed_blocks_hold_the_words(spark):
+    texts = {(s, i): f" {s}{i}é " + "\n".join(f"{s}{i}.{w}" for w in range(i * 7)) for s in "ab" for i in range(40)}
+    docs = spark.createDataFrame([(i, t, s) for (s, i), t in texts.items()],
+                                 "doc_id long, text string, source string")
+    mix, _ = mix_blocks(docs, block=16, shards=5)
+    rows = mix.collect()
+    by_shard = Counter(r.shard for r in rows)
+    assert {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in by_shard.items() for i in range(n)}
+    assert len(by_shard) == 5 and max(by_shard.values()) - min(by_shard.values()) <= 1
+    known, uses = {s: Counter(w for (x, _), t in texts.items() if x == s for w in t.split()) for s in "ab"}, Counter()
+    for r in rows:
+        words = r.words.split()
+        assert len(words) == sum(p.size for p in r.parts) <= 16 and set(words) <= set(known[r.source])
+        uses.update(words)
+    # All words of a source come equally often, give or take one pass over it.
+    for words in known.values():
+        found = [uses[w] for w in words]
+        assert max(found) - min(found) <= 1 and max(found) <= 2
+    taken = {(r.doc_id, r.size): r.taken for r in mix_sources(docs, block=16, shards=5).where("source_size > 0")
+             .groupBy("doc_id", "size").agg(F.sum("taken").alias("taken")).collect()}
+    for (i, _), n in taken.items():
+        assert n == sum(uses[w] for s in "ab" for w in texts[s, i].split())
+
+
+def test_few_long_documents_meet_their_targets(spark):
+    docs = spark.createDataFrame(
+        [(i, "w " * n, s) for i, (s, n) in enumerate([("a", 9000), ("a", 10), ("b", 8000), ("b", 500), ("c", 7000)])],
+        "doc_id long, text string, source string")
+    words = Counter()
+    for r in repeat_to_targets(docs).collect():
+        words[r.source] += len(r.text.split())
+    assert [words[s] for s in "abc"] == [round(t) for t in targets([9010, 8500, 7000])]
