@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credentials in each document, those that only one source has told from examples."""
+    """Credentials in each document, live-looking ones told from examples that many sources have."""
     source = F.col("source")
     found = secret_scan.scan_secrets(_table(spark, sf_dir, "documents"), source, source)
 

@@ -1,8 +1,9 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
 A pattern can't know whether a key is an example from a manual. How it is spread can: every
-candidate's hash is counted over the distinct repositories and owners that have it. What many
-owners share is an example; what only one owner has looks live.
+candidate's hash is counted over the distinct owners that have it. What many owners share is an
+example; all else looks live. A text that was copied counts for one owner only, so that copies
+of a document don't make an example of the key in it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-# Long mixes of letters and digits; only listed if they belong to a single owner.
+# Long mixes of letters and digits; only listed if they look live.
 OPAQUE = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])"
           r"[A-Za-z0-9_-]{20,}", 0, 20)
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,secret:bigint>>"
@@ -52,10 +53,10 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column,
     """The credentials in each document.
 
     ``docs`` has doc_id and text. Returns one row per row of ``docs``: doc_id, text_key, base
-    (spans of KINDS by start) and spans (base and opaque strings that one owner alone has),
-    each span with start, end (exclusive; code points) and kind; n_live (spans whose secret
-    one owner has) and n_examples (those that ``example_owners`` or more have). Null and
-    empty texts have none. Null owners and repositories count as one.
+    (spans of KINDS by start) and spans (base and opaque strings that are no examples), each
+    span with start, end (exclusive; code points) and kind; n_examples (spans whose secret
+    ``example_owners`` or more have) and n_live (all others). Null and empty texts have none.
+    Null owners and repositories count as one.
     """
     kinds = [find_spans(kind, i, *KINDS[kind]) for i, kind in enumerate(KINDS)]
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
@@ -71,16 +72,20 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column,
 
     spans = found.where(F.size("base") + F.size("more") > 0).select(
         "doc_id", "text_key", "repository", "owner", F.explode(F.concat("base", "more")).alias("span"))
-    uses = (spans.groupBy("span.secret", "owner", "repository").agg(F.lit(1))
+    homes = (spans.groupBy("span.secret", "text_key")
+             .agg(F.min(F.struct("owner", "repository")).alias("home")).select("secret", "home.*"))
+    uses = (homes.groupBy("secret", "owner", "repository").agg(F.lit(1))
             .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("secret").agg(F.count("*").alias("owners"),
                                    F.sum("repositories").alias("repositories")))
+    example = F.col("owners") >= example_owners
     judged = (spans.select("doc_id", "text_key", "span", "span.secret").distinct()
-              .join(uses, "secret").where("span.kind != 'opaque' or owners = 1")
+              .join(uses.select("secret", example.alias("example")), "secret")
+              .where("span.kind != 'opaque' or not example")
               .groupBy("doc_id", "text_key").agg(
                   F.sort_array(F.collect_list("span")).alias("spans"),
-                  F.count_if(F.col("owners") == 1).alias("n_live"),
-                  F.count_if(F.col("owners") >= example_owners).alias("n_examples")))
+                  F.count_if(~F.col("example")).alias("n_live"),
+                  F.count_if("example").alias("n_examples")))
     joined = found.alias("f").join(judged.alias("j"), F.col("f.doc_id").eqNullSafe(F.col("j.doc_id"))
                                    & F.col("f.text_key").eqNullSafe(F.col("j.text_key")), "left")
     zero = F.lit(0).cast("long")
