@@ -168,5 +168,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the documents whose language can't be told."""
+    """``docs`` without null texts and texts without a letter.
+
+    Any other text stays under the likeliest of the languages that the model knows, also if
+    it is in none of them. It stays as well if the model has learnt nothing.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)

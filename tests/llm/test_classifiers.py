@@ -36,6 +36,11 @@ def test_language_of_odd_rows(spark, odd):
     assert language_id.identify(odd.limit(0), model).count() == 0
 
 
+def test_corpus_without_languages_stays(spark, odd):
+    kept = language_id.drop_unidentified(odd, language_id.fit(odd.limit(0)))
+    assert {r.doc_id for r in kept.collect()} == {3, 5, 6, 7}
+
+
 def test_unseen_words_back_off(spark):
     docs = spark.createDataFrame([("aa", "ababab ababcb"), ("zz", "zyzyzy zyzyxy")] * 3,
                                  "lang string, text string")
