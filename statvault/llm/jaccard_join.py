@@ -288,6 +288,11 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFra
     included) and component_id, the smallest doc_id that links reach. Repeated rows are equal
     documents; a null doc_id is never the smallest unless all of a component are null.
     """
+    return _joined(docs, length, percent).drop("component")
+
+
+def _joined(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """:func:`join_similar` with component, a key that is null for empty documents only."""
     shared = written(shared_parts(docs, length, percent), "shared-parts")
     sets = written(scan_sets(docs, shared, length, percent), "shingle-sets")
     families = written(find_families(sets, shared), "families")
@@ -301,25 +306,31 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFra
                .withColumn("component", F.coalesce("component", "set_id")))
     lowest = per_set.groupBy("component").agg(F.min("low").alias("component_id"))
     per_set = per_set.join(lowest, "component").select(
-        "set_id", "component_id",
+        "set_id", "component", "component_id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     empty = F.col("n_shingles") == 0
     return sets.drop("classes").join(per_set, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
-        F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(~empty, F.col("component")).alias("component"))
 
 
 def drop_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component of :func:`join_similar`: the smallest.
+    """``docs`` with one document of each component of :func:`join_similar`.
 
-    Empty documents stay. Of rows that repeat a doc_id and text, one stays.
+    It is the one with the smallest doc_id, null last, and of several the smallest text_key. Empty documents stay. Of rows that repeat a doc_id and text, one stays.
     """
-    found = join_similar(docs, length, percent)
+    rows = written(
+        _joined(docs, length, percent)
+        .groupBy("component", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        .agg(F.count("*").alias("_rows")), "distinct-documents")
+    columns = ["_id", "_key", "_rows"]
+    first = F.min(F.struct(F.isnull("_id").alias("last"), *columns)).alias("first")
     keep = written(
-        found.where("component_id is null or doc_id = component_id")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.count("*").alias("_rows")), "kept-documents")
+        rows.where("component is not null").groupBy("component").agg(first)
+        .select(*[f"first.{c}" for c in columns])
+        .union(rows.where("component is null").select(*columns)), "kept-documents")
 
     def matching(keys: DataFrame, how: str) -> DataFrame:
         return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"])

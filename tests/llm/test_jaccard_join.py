@@ -81,6 +81,14 @@ def test_odd_rows(spark):
     assert result(join_similar(frame.limit(0), 3, 90)) == []
 
 
+def test_one_document_stays_whatever_its_id(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = [(None, text), (None, f"{text} x"), (None, f"{text} y"),
+            (1, f"A {text[::-1]}"), (1, f"B {text[::-1]}"), (2, f"C {text[::-1]}")]
+    kept = drop_similar(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [1, None]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_part(percent):
     rng, limits = np.random.default_rng(1), jaccard_join.size_limits(percent, 1 << 20)
