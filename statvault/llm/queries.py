@@ -1,7 +1,8 @@
 """One function (spark, data folder) for each corpus operator, over whole tables.
 
 A data folder holds one Parquet dataset per table: documents (doc_id, text, lang, source),
-benchmark (item_id, text), labels (doc_id, quality) and pages (page_id, url, html).
+benchmark (item_id, text), labels (doc_id, quality, toxic), pages (page_id, url, html)
+and embeddings (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from statvault.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    merkle,
     mixture,
     quality_classifier,
     quality_rules,
     secret_scan,
     sharding,
+    toxicity,
     training_order,
     warc,
+    whitening,
 )
 from statvault.llm.tables import written
 from statvault.session import new_run_dir
@@ -29,9 +33,9 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _fold(doc_id: str = "doc_id") -> Column:
-    """A document's fold, 0 to 3, from its id; models never learn from fold 2."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4))
+def _fold(folds: int = 4) -> Column:
+    """A document's fold, from 0, by its id. Of four, models never learn from 2; of three, not from 1."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,3 +124,28 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus as token ids in training order: where each record is and what it holds."""
     return training_order.order_corpus(_table(spark, sf_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from the labelled ones."""
+    labels = _table(spark, sf_dir, "labels").where(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(_table(spark, sf_dir, "documents"), labels).select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "weak_label")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings along their four leading principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A digest of all documents, with each one's proof, tried on copies of which a fifth lost their capitals."""
+    def leaf(text: Column) -> Column:
+        return merkle.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = merkle.build_manifest(
+        _table(spark, sf_dir, "documents"), leaf(F.col("text")), F.col("source"), F.col("doc_id"),
+        received=F.when(_fold(5) == 0, leaf(lowered)))
+    return found.withColumnRenamed("key", "doc_id")
