@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.functions.notes import FOOTNOTES_TYPE
-from statvault.operators import api, dispatch, files, history, metrics, quality, staging, vintages
+from statvault.operators import api, dispatch, files, history, metrics, quality, releases, staging, vintages
 from statvault.functions.payloads import payload_checksum
 from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
 from statvault.operators.status import status_columns
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
+from statvault.sources.tables import spread
+from statvault.sources.workbooks import decode_with_problems
 
 # Processing time stamped on rows a run writes, unless the caller passes one.
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -136,16 +138,45 @@ def _latest_files(registry: DataFrame, key: list[str]) -> DataFrame:
 def parse_stage(t: Tables, run: Run, raw: DataFrame, registry: DataFrame,
                 catalog: DataFrame | None = None, run_ts=DEFAULT_RUN_TS,
                 key=staging.POINT_KEY, file_key=("indicator", "code_name"),
-                stored: DataFrame | None = None) -> DataFrame:
-    """Parse the latest vintages and upsert the kept rows into staging (new version)."""
+                stored: DataFrame | None = None, workbooks: DataFrame | None = None) -> DataFrame:
+    """Parse the latest vintages and upsert the kept rows into staging (new version).
+
+    ``workbooks`` are further observations, from :func:`load_workbook_releases`. Of releases that
+    landed at the same time, theirs count last.
+    """
     catalog = catalog if catalog is not None else t.catalog
     rows = parse_latest(t, run, raw, registry, catalog, file_key)
     updates = staging.staging_project(rows, _ts(run_ts))
     stored = stored if stored is not None else t.staging
-    merged = staging.staging_upsert(stored, updates, run_ts, key=key)
+    if workbooks is None:
+        merged = staging.staging_upsert(stored, updates, run_ts, key=key)
+    else:
+        last = staging.staging_project(workbooks.withColumns({
+            "pos": F.lit(2**31 - 1), "reject_reason": F.lit(None), "footnotes": F.lit(None)}), _ts(run_ts))
+        updates = updates.withColumn("late", F.lit(None).cast("string")).unionByName(
+            last.withColumn("late", F.col("category")))
+        merged = staging.staging_upsert(stored, updates, run_ts, key=key, ties=["late"])
     return run.write(merged, "staging")
 
 
+def load_workbook_releases(workbook_files: DataFrame, catalog: DataFrame, run: Run) -> DataFrame:
+    """The current history that landed workbooks (file_path, url, load_at, content) give each series.
+
+    Each file is decoded once. Files that can't be read (with the reason) and series whose code is
+    not in a file that serves them are written as tables of the run; neither stops it.
+    """
+    decoded = run.write(decode_with_problems(spread(workbook_files)), "workbook_cells")
+    broken = run.write(decoded.where("problem is not null").select("file_path", "problem"), "unreadable_workbooks")
+    # What was read of a damaged file before its fault is not used either.
+    cells = decoded.where("problem is null").drop("problem").join(broken, "file_path", "left_anti")
+    readable = workbook_files.select("file_path", "url", "load_at").join(broken, "file_path", "left_anti")
+    series = releases.locate_series(releases.served_series(readable, catalog), cells)
+    series = run.write(series, "workbook_series")
+    run.write(series.where("code_row is null").select("file_path", "country", "category", "indicator", "code_name"),
+              "series_without_code")
+    return run.write(releases.current_history(series, cells), "workbook_history")
+
+
 def materialize_mart(staging_df: DataFrame, run: Run) -> DataFrame:
     """Rebuild the mart in full as a new table, files sorted newest date first,
     and record the mart tests."""
@@ -183,9 +214,13 @@ def mart_changes(staging_df: DataFrame, updates: DataFrame, run: Run,
 
 
 def end_to_end(t: Tables, run: Run, country: str | None = None, indicator: str | None = None,
-               sources: Iterable[str] = (), run_ts=DEFAULT_RUN_TS) -> DataFrame:
+               sources: Iterable[str] = (), run_ts=DEFAULT_RUN_TS,
+               workbook_files: DataFrame | None = None) -> DataFrame:
     """Store, parse, upsert and mart for one selection of indicators.
 
+    ``workbook_files`` are landed .xlsx releases to take in as well (see
+    :func:`load_workbook_releases`).
+
     The selection is resolved once and used by every stage. Bodies are
     deduplicated per series, staging is keyed with the indicator, and the
     newest file is chosen per (indicator, code_name, country, source).
@@ -197,7 +232,9 @@ def end_to_end(t: Tables, run: Run, country: str | None = None, indicator: str |
                                         on=["country", "indicator"], how="left_semi")
     merged = parse_stage(t, run, fetched["raw"], registry, selection, run_ts,
                          key=staging.SERIES_KEY,
-                         file_key=("indicator", "code_name", "country", "source"))
+                         file_key=("indicator", "code_name", "country", "source"),
+                         workbooks=None if workbook_files is None
+                         else load_workbook_releases(workbook_files, selection, run))
     return materialize_mart(merged, run)
 
 

@@ -67,6 +67,19 @@ def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.decode_workbooks(sources.read_table(spark, root, "release_workbooks"))
 
 
+def load_workbook_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The newest value that landed workbooks give for each date of each catalog series."""
+    t = _t(spark, root)
+    return jobs.load_workbook_releases(t.release_workbooks, t.catalog, Run(spark, "load_workbook_releases")).select(
+        "country", "category", "indicator", "date", "value", "file_path", "load_at")
+
+
+def full_release_run(spark: SparkSession, root: str) -> DataFrame:
+    """The main job over everything that landed, workbook files included."""
+    t = _t(spark, root)
+    return jobs.end_to_end(t, Run(spark, "full_release_run"), workbook_files=t.release_workbooks)
+
+
 def ingest_api_responses(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return vintages.ingest_api_responses(t.responses, t.catalog)
