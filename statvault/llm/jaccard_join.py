@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.llm.components import components
-from statvault.llm.tables import HashFilter, text_key, written
+from statvault.llm.tables import HashFilter, temporary_tables, text_key, written
 from statvault.llm.words import NON_SPACE, Block, blocks, hash_runs, mix
 
 # Tokens that a group of similar sets may have; bounds the memory of a comparison.
@@ -319,18 +319,20 @@ def _joined(docs: DataFrame, length: int, percent: int) -> DataFrame:
 def drop_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component of :func:`join_similar`.
 
-    It is the one with the smallest doc_id, null last, and of several the smallest text_key. Empty documents stay. Of rows that repeat a doc_id and text, one stays.
+    It is the one with the smallest doc_id, null last, and of several the smallest text_key. Empty
+    documents stay. Of rows that repeat a doc_id and text, one stays.
     """
-    rows = written(
-        _joined(docs, length, percent)
-        .groupBy("component", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.count("*").alias("_rows")), "distinct-documents")
     columns = ["_id", "_key", "_rows"]
     first = F.min(F.struct(F.isnull("_id").alias("last"), *columns)).alias("first")
-    keep = written(
-        rows.where("component is not null").groupBy("component").agg(first)
-        .select(*[f"first.{c}" for c in columns])
-        .union(rows.where("component is null").select(*columns)), "kept-documents")
+    with temporary_tables(docs.sparkSession):
+        rows = written(
+            _joined(docs, length, percent)
+            .groupBy("component", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+            .agg(F.count("*").alias("_rows")), "distinct-documents")
+        keep = written(
+            rows.where("component is not null").groupBy("component").agg(first)
+            .select(*[f"first.{c}" for c in columns])
+            .union(rows.where("component is null").select(*columns)), "kept-documents", lasting=True)
 
     def matching(keys: DataFrame, how: str) -> DataFrame:
         return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"])

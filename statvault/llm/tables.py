@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statvault.session import new_run_dir
 
 
-def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+_temporary: list[list[str]] = []  # folders written within each open temporary_tables()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`written` writes inside at the end, but for ``lasting`` tables.
+
+    Nothing that is read afterwards may depend on the others.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def written(df: DataFrame, name: str, lasting: bool = False, **options: str) -> DataFrame:
     """``df`` written to the shared work folder, with these Parquet options, and read back.
 
     Later steps then read the files instead of computing ``df`` again, also after an
     executor is lost.
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
+    if _temporary and not lasting:
+        _temporary[-1].append(path)
     df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
