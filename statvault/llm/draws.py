@@ -76,14 +76,15 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: Column,
             .drop("_hash", "_piece", "_moved"))
 
 
-def permuted(index: Column, size: Column, *key: Column, rounds: int = 8) -> Column:
+def permuted(index: Column, size: Column, *key: Column, rounds: int = 8, back: bool = False) -> Column:
     """A pseudorandom permutation of 0 to ``size`` - 1 that ``key`` chooses, applied to ``index``.
 
     Each round pairs every index with a partner and swaps the pair or not, as a hash of the
-    pair says.
+    pair says. Swaps undo themselves, so the rounds in reverse order lead ``back``.
     """
     def swap(x: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(step, *key), size) - x, size)
         return F.when(F.xxhash64(F.greatest(x, partner), step, *key) % 2 == 0, x).otherwise(partner)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index.cast("long"), swap)
+    steps = F.sequence(F.lit(rounds), F.lit(1)) if back else F.sequence(F.lit(1), F.lit(rounds))
+    return F.aggregate(steps, index.cast("long"), swap)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from random import Random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, permuted, running_total
@@ -79,6 +79,11 @@ def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...]
             running_total(full, "number", order, F.col("size"), "start", narrow=worded), found)
 
 
+def _block_key(seed: int, turn: Column) -> tuple[Column, ...]:
+    """What chooses the order of a source's blocks in pass ``turn`` over them."""
+    return F.lit(seed), F.col("number"), turn.cast("long")
+
+
 def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: int, shards: int,
                seed: int) -> DataFrame:
     """One row for each block that the mix takes: shard, slot (place in it), source, number, block."""
@@ -110,12 +115,14 @@ def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: in
     return turns.select(
         "shard", permuted(turn + F.col("shift"), F.col("length"), F.lit(seed), F.lit("slot"),
                           F.col("shard")).alias("slot"), "source", "number",
-        permuted(turn % blocks_, blocks_, F.lit(seed), F.col("number"), F.floor(turn / blocks_))
+        permuted(turn % blocks_, blocks_, *_block_key(seed, F.floor(turn / blocks_)))
         .alias("block"))
 
 
-def pack_blocks(rows: DataFrame, block: int) -> DataFrame:
-    """The blocks of all sources: number, block, words and parts.
+def pack_blocks(rows: DataFrame, block: int, taken: Column) -> DataFrame:
+    """The blocks of all sources for which ``taken`` (of columns of ``rows`` and block) holds.
+
+    Returns number, block, words and parts.
 
     ``words`` is the text of the block, documents apart by a line end. ``parts`` has for each
     document in it the start of the document in its source's row and its words in the block.
@@ -124,9 +131,9 @@ def pack_blocks(rows: DataFrame, block: int) -> DataFrame:
     # A document's first piece fills up the block in which it starts.
     cut = F.concat(F.lit(f"^[{SPACE}]*+{_WORD}{{1,"), (block - start % block).cast("string"),
                    F.lit(f"}}+|{_WORD}{{1,{block}}}+"))
-    pieces = (rows.select("number", "start", "size", F.posexplode(
+    pieces = (rows.select("number", "start", "size", "source_size", "target", F.posexplode(
         F.regexp_extract_all("row.text", cut, F.lit(0))).alias("piece", "text"))
-        .withColumn("block", F.floor(start / block) + F.col("piece"))
+        .withColumn("block", F.floor(start / block) + F.col("piece")).where(taken)
         .select("number", "block", F.struct(
             "start", (F.least(at + block, end) - F.greatest(at, start)).alias("size"), "text")
             .alias("part")))
@@ -146,8 +153,14 @@ def mix_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     """
     laid, rows, sources = place(docs.select("doc_id", "text", "source"), share, most, weights)
     slots = draw_slots(docs.sparkSession, sources, most, block, shards, seed)
+    # A source whose target is below its size gives the blocks that come first in its first pass.
+    # The others are left out before their text is moved; one more may stay, for rounding.
+    blocks = F.ceil(F.col("source_size") / block)
+    first = permuted(F.col("block"), blocks, *_block_key(seed, F.lit(0)), back=True)
+    taken = F.when(F.col("target") < F.col("source_size"),
+                   first <= F.ceil(blocks * F.col("target") / F.col("source_size"))).otherwise(True)
     # As many slots as the mix has blocks, which Spark takes for few and would broadcast.
-    mix = pack_blocks(rows, block).join(slots.hint("merge"), ["number", "block"]).select(
+    mix = pack_blocks(rows, block, taken).join(slots.hint("merge"), ["number", "block"]).select(
         "shard", "slot", "source", "words", "number", "parts")
     return written(mix, "mixed-blocks", compression="zstd"), laid
 

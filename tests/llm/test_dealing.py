@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, hypergeometric, permuted
-from statvault.llm.mixture import mix_blocks, mix_sources, repeat_to_targets, targets
+from statvault.llm.mixture import draw_slots, mix_blocks, mix_sources, repeat_to_targets, targets
 from statvault.llm.sharding import shuffle_into_shards
 
 
@@ -29,6 +29,8 @@ def test_permutation_is_one_to_one(spark):
     for size in (1, 2, 7, 1000):
         found = spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit(3)).alias("p"))
         assert sorted(r.p for r in found.collect()) == list(range(size))
+        again = found.select(permuted(F.col("p"), F.lit(size), F.lit(3), back=True).alias("p"))
+        assert [r.p for r in again.collect()] == list(range(size))
 
 
 def test_shards(spark):
@@ -94,6 +96,10 @@ def test_mixed_blocks_hold_the_words(spark):
         words = r.words.split()
         assert len(words) == sum(p.size for p in r.parts) <= 16 and set(words) <= set(known[r.source])
         uses.update(words)
+    # Every slot that was drawn got its block.
+    sizes = [sum(len(t.split()) for (x, _), t in texts.items() if x == s) for s in "ab"]
+    sources = [(s, n, t) for s, n, t in zip("ab", sizes, targets(sizes), strict=True)]
+    assert len(rows) == draw_slots(spark, sources, 2.0, 16, 5, 1).count()
     # All words of a source come equally often, give or take one pass over it.
     for words in known.values():
         found = [uses[w] for w in words]
