@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from statvault.llm.tables import written
 
 SPACE = r"\x20\x09-\x0D"
-PLAIN_WORD = rf"(?:^|[{SPACE}])[\p{{L}}'-]+[.,;:?!]?(?=[{SPACE}]|$)"
+PLAIN_WORD = rf"(?:^|[{SPACE}])[\p{{L}}\p{{M}}'-]+[.,;:?!]?(?=[{SPACE}]|$)"
+
+# Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -24,7 +27,8 @@ def measure(docs: DataFrame) -> DataFrame:
     n_words; word_chars (characters in words); n_symbols (``#*$%&|<>``); n_dup_lines (lines
     with a word that equal an earlier one); n_repeat_words (words in runs of three that occur
     twice or more in the text, first ones included); n_upper (A-Z); n_shouts (``!!``);
-    n_plain (words of letters alone, but for a closing punctuation mark).
+    n_plain (words of letters alone, but for a closing punctuation mark); unspaced (whether half
+    of the characters in words are of scripts without spaces).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
@@ -37,10 +41,13 @@ def measure(docs: DataFrame) -> DataFrame:
         "doc_id", (F.length("text") - count(f"[{SPACE}]")).cast("long").alias("word_chars"),
         count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_upper"),
         count("!!").alias("n_shouts"), count(PLAIN_WORD).alias("n_plain"), lines.alias("lines"),
+        # Few texts have any such character, and only these are counted.
+        F.when(F.col("text").rlike(UNSPACED), 2 * count(UNSPACED) >= F.length("text") - count(f"[{SPACE}]"))
+        .otherwise(False).alias("unspaced"),
         F.when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, f"[{SPACE}]+")).alias("words"))
     read = read.select(
-        "doc_id", "word_chars", "n_symbols", "n_upper", "n_shouts", "n_plain",
+        "doc_id", "word_chars", "n_symbols", "n_upper", "n_shouts", "n_plain", "unspaced",
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
@@ -81,11 +88,12 @@ def rule_votes() -> dict[str, Column]:
         "symbol_share": F.col("n_symbols") / chars >= 0.05,
         "capitals": F.col("n_upper") / chars >= 0.3,
         "shouting": F.col("n_shouts") / words >= 0.1,
-        "word_length": (length < 2.5) | (length > 12),
+        "word_length": ~F.col("unspaced") & ((length < 2.5) | (length > 12)),
         "repeated_lines": F.col("n_dup_lines") / words >= 0.05,
         "repeated_words": F.col("n_repeat_words") / words >= 0.4,
     }
-    return {"plain_words": F.when(plain >= 0.8, 1).when(plain <= 0.6, -1).otherwise(0),
+    return {"plain_words": F.when(F.col("unspaced"), 0).when(plain >= 0.8, 1).when(plain <= 0.6, -1)
+            .otherwise(0),
             **{name: F.when(found, -1).otherwise(0) for name, found in bad.items()}}
 
 
