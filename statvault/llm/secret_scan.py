@@ -1,9 +1,9 @@
 """Finds credentials in texts and tells live-looking ones from widely copied examples.
 
 A pattern can't know whether a key is an example from a manual. How it is spread can: every
-candidate's hash is counted over the distinct owners that have it. What many owners share is an
-example; all else looks live. A text that was copied counts for one owner only, so that copies
-of a document don't make an example of the key in it.
+candidate's hash is counted over the distinct owners, repositories and texts that have it. What
+is common by all three counts is an example; all else looks live. Copies of one document are one
+text, so they don't make an example of the key in it.
 """
 
 from __future__ import annotations
@@ -49,13 +49,13 @@ def find_spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Co
 
 
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column,
-                 example_owners: int = 3) -> DataFrame:
+                 least_uses: int = 3) -> DataFrame:
     """The credentials in each document.
 
     ``docs`` has doc_id and text. Returns one row per row of ``docs``: doc_id, text_key, base
     (spans of KINDS by start) and spans (base and opaque strings that are no examples), each
     span with start, end (exclusive; code points) and kind; n_examples (spans whose secret
-    ``example_owners`` or more have) and n_live (all others). Null and empty texts have none.
+    is in ``least_uses`` or more texts, owners and repositories) and n_live (all others). Null and empty texts have none.
     Null owners and repositories count as one.
     """
     kinds = [find_spans(kind, i, *KINDS[kind]) for i, kind in enumerate(KINDS)]
@@ -72,13 +72,9 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column,
 
     spans = found.where(F.size("base") + F.size("more") > 0).select(
         "doc_id", "text_key", "repository", "owner", F.explode(F.concat("base", "more")).alias("span"))
-    homes = (spans.groupBy("span.secret", "text_key")
-             .agg(F.min(F.struct("owner", "repository")).alias("home")).select("secret", "home.*"))
-    uses = (homes.groupBy("secret", "owner", "repository").agg(F.lit(1))
-            .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("secret").agg(F.count("*").alias("owners"),
-                                   F.sum("repositories").alias("repositories")))
-    example = F.col("owners") >= example_owners
+    # Counted in steps by secret and value, so that one secret's uses spread over many tasks.
+    uses = spans.groupBy("span.secret").agg(*[F.count_distinct(x).alias(x) for x in ("owner", "repository", "text_key")])
+    example = F.least("owner", "repository", "text_key") >= least_uses
     judged = (spans.select("doc_id", "text_key", "span", "span.secret").distinct()
               .join(uses.select("secret", example.alias("example")), "secret")
               .where("span.kind != 'opaque' or not example")
