@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from statvault.llm.words import ALPHANUMERIC, Block, blocks, hash_spans
@@ -45,8 +46,8 @@ class LanguageModel:
         rows = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
         return keys[rows] == hashes, rows
 
-    def word_scores(self, block: Block) -> np.ndarray:
-        """Log frequency of each word in each language; 0 for words without a known part."""
+    def word_scores(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Log frequency of each word in each language, and whether any part of it is known (else 0)."""
         scores = np.zeros((len(block.starts), len(self.languages)))
         known, rows = self._known(0, block.hashes())
         scores[known] = self.tables[0][1][rows[known]]
@@ -63,21 +64,29 @@ class LanguageModel:
                 sums = np.bincount(owners, self.tables[length][1][rows, i], len(unseen))
                 scores[unseen[found], i] = sums[found] / counts[found]
             unseen = unseen[~found]
-        return scores
+        any_known = np.ones(len(scores), bool)
+        any_known[unseen] = False
+        return scores, any_known
 
-    def predict(self, block: Block) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def predict(self, block: Block) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its posterior probability and the share of known words.
+
+        A word is known if the model knows it or any part of it.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(block), np.zeros(len(block))
+            return [UNKNOWN] * len(block), np.zeros(len(block)), np.zeros(len(block))
+        scores, any_known = self.word_scores(block)
+        texts = np.repeat(np.arange(len(block)), np.diff(block.bounds))
+        known = np.bincount(texts, any_known, len(block)) / np.maximum(np.diff(block.bounds), 1)
         sums = np.zeros((len(block.starts) + 1, len(self.languages)))
-        np.cumsum(self.word_scores(block), axis=0, out=sums[1:])
+        np.cumsum(scores, axis=0, out=sums[1:])
         logs = sums[block.bounds[1:]] - sums[block.bounds[:-1]] + self.prior
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         odds /= odds.sum(axis=1, keepdims=True)
         lettered = [_has_letter(block, i) for i in range(len(block))]
         best = odds.argmax(axis=1)
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)],
-                np.where(lettered, odds.max(axis=1), 0.0))
+                np.where(lettered, odds.max(axis=1), 0.0), known)
 
 
 def _has_letter(block: Block, text: int) -> bool:
@@ -110,9 +119,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, max_docs: int = 4000, max_grams: int = 100_000) -> LanguageModel:
     """Learn word and n-gram frequencies from ``docs`` (text, lang).
 
-    At most about ``max_docs`` documents a language are read, picked by a hash of their text,
-    and the ``max_grams`` most frequent words, and n-grams of each length, are kept: both bound
-    the model. Rows without lang or text are left out; without any row the model knows nothing.
+    At most about ``max_docs`` documents a language are read, picked by a hash of their text.
+    ``max_grams`` words, and as many n-grams of each length, are kept: both bound the model. Each
+    language has an equal share of them for its most frequent ones, however small it is. Rows without lang or text are left out; without any row the model knows nothing.
     """
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -121,24 +130,26 @@ def fit(docs: DataFrame, max_docs: int = 4000, max_grams: int = 100_000) -> Lang
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, max_docs / n))])
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)
-    grams = (docs.where(picked).mapInArrow(_count_grams, "lang string, order int, gram long, uses long")
-             .groupBy("order", "gram", "lang").agg(F.sum("uses").alias("uses"))
-             .groupBy("order", "gram").agg(F.sum("uses").alias("total"),
-                                           F.map_from_entries(F.collect_list(F.struct("lang", "uses")))
-                                           .alias("by_lang")))
+    by_lang = (docs.where(picked).mapInArrow(_count_grams, "lang string, order int, gram long, uses long")
+               .groupBy("order", "gram", "lang").agg(F.sum("uses").alias("uses"))).persist()
+    frequent = W.partitionBy("order", "lang").orderBy(F.desc("uses"), "gram")
+    chosen = (by_lang.withColumn("rank", F.row_number().over(frequent))
+              .where(F.col("rank") <= max(1, max_grams // len(counts))).select("order", "gram").distinct())
+    grams = by_lang.join(chosen, ["order", "gram"], "left_semi").groupBy("order", "gram").agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "uses"))).alias("by_lang"))
     languages = sorted(counts)
     columns = [F.coalesce(F.element_at("by_lang", F.lit(x)), F.lit(0)).alias(f"c{i}")
                for i, x in enumerate(languages)]
-    grams = grams.select("order", "gram", "total", *columns).persist()
+    grams = grams.select("order", "gram", *columns).persist()
     tables = {}
     for order in range(LONGEST_GRAM + 1):
-        top = (grams.where(F.col("order") == order).orderBy(F.desc("total"), "gram")
-               .limit(max_grams).drop("order", "total").toArrow())
+        top = grams.where(F.col("order") == order).drop("order").toArrow()
         uses = np.column_stack([top[f"c{i}"].to_numpy() for i in range(len(languages))]) + 0.5
         keys = top["gram"].to_numpy().view(np.uint64)
         at = np.argsort(keys)
         tables[order] = keys[at], np.log(uses / uses.sum(axis=0))[at].astype(np.float32)
     grams.unpersist()
+    by_lang.unpersist()
     sizes = np.array([counts[x] for x in languages], float)
     return LanguageModel(languages, np.log(sizes / sizes.sum()), tables)
 
@@ -157,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             langs, scores = [], [np.empty(0)]
             for block in blocks(batch.column(batch.schema.get_field_index("text")), ALPHANUMERIC):
-                found, odds = shared.value.predict(block)
+                found, odds, _ = shared.value.predict(block)
                 langs += found
                 scores.append(odds)
             yield pa.RecordBatch.from_arrays(
@@ -167,12 +178,25 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(predict, schema)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without null texts and texts without a letter.
+def drop_unidentified(docs: DataFrame, model: LanguageModel, least_known: float = 0.5) -> DataFrame:
+    """``docs`` without texts whose language can't be told: null ones, and those without a letter
+    or with fewer than ``least_known`` of their words known to the model in any part.
 
-    Any other text stays under the likeliest of the languages that the model knows, also if
-    it is in none of them. It stays as well if the model has learnt nothing.
+    A text in a script that the model has never seen goes, for example. If the model has learnt
+    nothing, every text with a letter stays. All columns stay as they are.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+    # Numbered while they pass through, as mapInArrow can't take names with dots.
+    numbered = docs.toDF(*[str(i) for i in range(len(docs.columns))])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [np.empty(0, bool)]
+            for block in blocks(batch.column(text), ALPHANUMERIC):
+                found, _, known = shared.value.predict(block)
+                kept.append((np.array(found, object) != UNKNOWN) & (known >= least_known))
+            yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)

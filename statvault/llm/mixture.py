@@ -73,7 +73,7 @@ def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...]
     order = [F.col("doc_id"), F.col("text_key")]
     short = numbered(sized)
     worded = short.where("size > 0")
-    full = numbered(docs.select(*columns, F.struct(*docs.columns).alias("row"))).where("size > 0")
+    full = numbered(docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))).where("size > 0")
     laid = running_total(worded, "number", order, F.col("size"), "start")
     return (laid.unionByName(short.where("size = 0").withColumn("start", F.lit(None).cast("long"))),
             running_total(full, "number", order, F.col("size"), "start", narrow=worded), found)
