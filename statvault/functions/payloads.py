@@ -48,27 +48,41 @@ def is_json_object(body: Column) -> Column:
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-])"
 _PIECE = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_NUMBER}|[^"0-9-]++|.'
 
+# A number that parsing could round or that can be written in several ways. Text inside strings
+# may match too, which costs time only.
+_OPEN_NUMBER = r'(?:[\[,]|"\s*+:|^)\s*+-?[0-9]++(?:[.eE]|(?<=[0-9]{18}))'
+
 
 def _number_by_value(text: Column) -> Column:
-    """A JSON number as its significant digits and power of ten: 1, 1.0 and 10e-1 are ``1e0``."""
+    """A JSON number written in the one way that its value has.
+
+    Whole numbers of up to 18 digits are written out; others become a string with a mark, their
+    significant digits and power of ten. 1, 1.0 and 10e-1 are ``1``; 0.15 is ``"\\u000115e-2"``.
+    """
     fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
     digits = F.ltrim(F.concat(F.regexp_extract(text, "^-?([0-9]+)", 1), fraction), F.lit("0"))
     short = F.rtrim(digits, F.lit("0"))
     power = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("decimal(30,0)"), F.lit(0))
     power = power - F.length(fraction) + F.length(digits) - F.length(short)
     sign = F.when(text.startswith("-"), "-").otherwise("")
-    return F.when(short == "", "0").otherwise(F.concat(sign, short, F.lit("e"), power.cast("string")))
+    whole = (power >= 0) & (power + F.length(short) <= 18)
+    return (F.when(short == "", "0")
+            .when(whole, F.concat(sign, short, F.repeat(F.lit("0"), F.when(whole, power).otherwise(0).cast("int"))))
+            .otherwise(F.concat(F.lit('"\\u0001'), sign, short, F.lit("e"), power.cast("string"), F.lit('"'))))
 
 
 def canonical_json(body: Column) -> Column:
     """Canonical text of the parsed body: keys sorted, no white space, numbers by value.
 
-    Numbers become marked strings before the body is parsed, as parsing would round those of
-    many digits. NULL for a body that is not valid JSON, such as one that repeats a key.
+    NULL for a body that is not valid JSON, such as one that repeats a key. Only bodies with
+    numbers that parsing could change are rewritten first. Strings that start with the mark of
+    such numbers get a second one, so that none equals a number.
     """
     pieces = F.transform(F.regexp_extract_all(body, F.lit(_PIECE), F.lit(0)), lambda p: F.when(
-        p.rlike("^-?[0-9]"), F.concat(F.lit('"\\u0001'), _number_by_value(p), F.lit('"'))).otherwise(p))
-    return F.when(as_variant(body).isNotNull(), F.to_json(as_variant(F.array_join(pieces, ""))))
+        p.rlike("^-?[0-9]"), _number_by_value(p)).when(
+        p.startswith('"\\u0001'), F.concat(F.lit('"\\u0001'), F.substr(p, F.lit(2)))).otherwise(p))
+    rewritten = F.when(as_variant(body).isNotNull(), F.array_join(pieces, ""))
+    return F.to_json(as_variant(F.when(body.contains("\\u0001") | body.rlike(_OPEN_NUMBER), rewritten).otherwise(body)))
 
 
 def payload_checksum(body: Column) -> Column:

@@ -35,6 +35,14 @@ def test_checksum_compares_numbers_by_value(spark):
     assert len(set(different)) == len(different) and None not in different
 
 
+def test_strings_never_equal_numbers(spark):
+    bodies = ["1", "1.5", '"1"', '"\\u00011"', '"\\u000115e-1"', '"\\u0001\\u000115e-1"', "15"]
+    assert len(set(checksums(spark, [f'{{"a":{b}}}' for b in bodies]))) == len(bodies)
+    same = ['{"a":[1.5,100000000000000000000]}', '{"a" : [ 15e-1, 1e20]}', '{"a":[1.50,1.0E+20]}']
+    assert len(set(checksums(spark, same))) == 1
+    assert len(set(checksums(spark, ["100", "1e2", " 100.0 "]))) == 1
+
+
 def test_invalid_bodies_have_no_checksum(spark):
     # An object that repeats a key says two things at once and counts as invalid.
     assert set(checksums(spark, ['{"a":1,"a":2}', "{1:2}", '{"a":01}', '{"a":1.}', '{"a":1', "", None])) == {None}
