@@ -7,6 +7,7 @@ main result read back from what it wrote.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.functions.notes import FOOTNOTES_TYPE
-from statvault.operators import api, dispatch, files, history, metrics, quality, releases, staging, vintages
+from statvault.operators import api, dispatch, drift, files, history, metrics, quality, releases, staging, vintages
 from statvault.functions.payloads import payload_checksum
 from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
@@ -238,6 +239,22 @@ def end_to_end(t: Tables, run: Run, country: str | None = None, indicator: str |
     return materialize_mart(merged, run)
 
 
+def payload_drift(responses: DataFrame, run: Run) -> DataFrame:
+    """Every field and type that bodies have carried (see :func:`drift.payload_drift`).
+
+    Bodies are opened level by level; each level keeps only the containers that are still closed,
+    until none is left. A level is written before the next, so it is computed once.
+    """
+    level, seen = drift.body_roots(responses), None
+    for depth in itertools.count():
+        inside = run.write(drift.open_containers(level), f"level_{depth}")
+        found = inside.select(*drift.SEEN).distinct()
+        seen = found if seen is None else seen.union(found)
+        level = inside.where("type in ('object', 'array')")
+        if level.isEmpty():
+            return drift.payload_drift(seen)
+
+
 def replay_export(t: Tables, run: Run) -> DataFrame:
     """Export the latest response of every series and latest file of every indicator
     as JSON records, one folder per country."""

@@ -16,7 +16,7 @@ from statvault.functions import notes as note_fns
 from statvault.functions import payloads as payload_fns
 from statvault.functions.payloads import is_json_object, parse_body
 from statvault.functions import values as value_fns
-from statvault.operators import (api, catalog, dispatch, files, history, metrics, quality,
+from statvault.operators import (api, catalog, coverage, dispatch, files, history, metrics, quality,
                                  reports, staging, status, vintages)
 from statvault.plans import jobs
 from statvault.plans.store import Run
@@ -67,6 +67,16 @@ def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.decode_workbooks(sources.read_table(spark, root, "release_workbooks"))
 
 
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and type that response bodies have ever carried."""
+    return jobs.payload_drift(_t(spark, root).responses, Run(spark, "payload_drift"))
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Periods missing from staged history, and whether stored releases can fill them."""
+    return coverage.backfill_plan(_t(spark, root).staging, normalize_dispatch(spark, root))
+
+
 def load_workbook_releases(spark: SparkSession, root: str) -> DataFrame:
     """The newest value that landed workbooks give for each date of each catalog series."""
     t = _t(spark, root)
