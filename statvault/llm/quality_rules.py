@@ -17,8 +17,8 @@ from statvault.llm.tables import written
 SPACE = r"\x20\x09-\x0D"
 PLAIN_WORD = rf"(?:^|[{SPACE}])[\p{{L}}\p{{M}}'-]+[.,;:?!]?(?=[{SPACE}]|$)"
 
-# Scripts that put no spaces between words.
-UNSPACED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
 
 
 def measure(docs: DataFrame) -> DataFrame:
