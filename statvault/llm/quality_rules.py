@@ -18,7 +18,7 @@ SPACE = r"\x20\x09-\x0D"
 PLAIN_WORD = rf"(?:^|[{SPACE}])[\p{{L}}\p{{M}}'-]+[.,;:?!]?(?=[{SPACE}]|$)"
 
 # Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
-UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 
 
 def measure(docs: DataFrame) -> DataFrame:
