@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +115,7 @@ def fit(labelled: DataFrame, calibrates: Column, n_features: int = 192, width: f
 
     Rows for which ``calibrates`` holds shape the calibration curve, the others the weights.
     ``width`` is the kernel's width in standard deviations of the statistics. What reaches the
-    driver is one small matrix a partition and ``bins`` sums. None if there is nothing to learn.
+    driver is one small matrix, added up in Spark, and ``bins`` sums. None if there is nothing to learn.
     """
     labelled = labelled.where("label in (0, 1)").withColumn("calibrates", F.coalesce(calibrates, F.lit(False)))
     moments = labelled.select([F.struct(F.avg(x := F.col("statistics")[i]), F.stddev_pop(x))
@@ -136,7 +138,7 @@ def fit(labelled: DataFrame, calibrates: Column, n_features: int = 192, width: f
 
     parts = labelled.where("not calibrates").select("statistics", F.col("label").cast("double")).mapInArrow(
         sum_products, "sums array<double>")
-    total = sum(np.array(r.sums) for r in parts.toLocalIterator()).reshape(n_features + 1, -1)
+    total = parts.select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray().reshape(n_features + 1, -1)
     penalty = ridge * max(1.0, total[-1, -2]) * np.eye(n_features + 1)
     penalty[-1, -1] = 1e-9
     model.weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
