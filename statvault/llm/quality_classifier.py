@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, calibrates: Column, n_features: int = 192, width: f
     labelled = labelled.where("label in (0, 1)").withColumn("calibrates", F.coalesce(calibrates, F.lit(False)))
     moments = labelled.select([F.struct(F.avg(x := F.col("statistics")[i]), F.stddev_pop(x))
                                for i in range(N_STATISTICS)]).first()
-    if moments[0][0] is None:
+    if moments[0][0] is None or labelled.where("not calibrates").isEmpty():
         return None
     mean, scale = np.array(moments, float).T
     rng = np.random.default_rng(seed)

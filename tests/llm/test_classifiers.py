@@ -120,6 +120,7 @@ def test_quality_of_odd_rows(spark, odd):
     labelled = rows.withColumn("label", (F.col("doc_id") % 3).cast("int"))
     for model in (quality_classifier.fit(labelled, F.col("doc_id") % 2 == 0),
                   quality_classifier.fit(labelled, F.lit(None).cast("boolean")),
+                  quality_classifier.fit(labelled, F.lit(True)),
                   quality_classifier.fit(labelled.limit(0), F.lit(True))):
         scores = [r.score for r in quality_classifier.score(rows, model).collect()]
         assert len(scores) == odd.count() and all(0 <= s <= 1 for s in scores)
