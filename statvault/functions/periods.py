@@ -117,6 +117,11 @@ def is_section_date(label: Column) -> Column:
     return test
 
 
+def utc_date(time: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
 def month_index(date: Column) -> Column:
     """year * 12 + month: consecutive calendar months differ by one."""
     return F.year(date) * 12 + F.month(date)

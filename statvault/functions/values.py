@@ -43,3 +43,9 @@ def clean_value(raw: Column, route: str) -> tuple[Column, Column]:
     """(value, reject_reason) for a raw text; a rejected text has a NULL value."""
     reason = value_reject(raw, route)
     return F.when(reason.isNull(), to_value(raw)), reason
+
+
+def raw_text(reason: Column, period: Column, value: Column) -> Column:
+    """The published text that a point was rejected for: its period or its value, else NULL."""
+    return (F.when(reason == "bad_period", period).when(reason.isin("missing", "bad_value"), value)
+            .alias("raw_text"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from statvault.functions.notes import FOOTNOTES_TYPE, clean_footnotes
 from statvault.functions.payloads import parse_body
 from statvault.functions.periods import month_code_date, quarter_code_date
-from statvault.functions.values import clean_value
+from statvault.functions.values import clean_value, raw_text
 from statvault.operators.catalog import with_catalog
 from statvault.operators.status import contract_missing_parsed, status_columns
 
@@ -103,7 +103,7 @@ def _finish(exploded: DataFrame) -> DataFrame:
         "indicator", "source", "code_name", "freq", "calc",
         F.when(period_ok, F.col("_date")).alias("date"),
         F.when(reason.isNull(), value).alias("value"), F.col("_notes").alias("footnotes"),
-        reason.alias("reject_reason"), *CARRIED)
+        reason.alias("reject_reason"), *CARRIED, raw_text(reason, F.col("_period"), F.col("_raw")))
 
 
 # Route of responses that no parser takes.
@@ -178,10 +178,11 @@ def normalize_routes(matched: DataFrame, routes=None, parsers=None) -> DataFrame
             .when(r.isin("fred_monthly", "fred_weekly"), F.try_to_date(k1, "yyyy-MM-dd"))
             .when(r == "bea_monthly", month_code_date(k1))
             .when(r == "bea_quarterly", quarter_code_date(k1)))
+    period = F.when(r == "bls_monthly", F.concat(k1, k2)).otherwise(k1)
     notes = F.when(r == "bls_monthly", clean_footnotes(F.col("e.notes")))
     shaped = exploded.select(
         "*", F.when(F.col("_body_reason").isNull(), F.col("_pos")).alias("_elem_pos"),
-        date.alias("_date"), F.col("e.v").alias("_raw"), notes.cast(FOOTNOTES_TYPE).alias("_notes"))
+        date.alias("_date"), period.alias("_period"), F.col("e.v").alias("_raw"), notes.cast(FOOTNOTES_TYPE).alias("_notes"))
     return _distinct(_finish(shaped))
 
 

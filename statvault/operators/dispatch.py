@@ -29,7 +29,8 @@ class Normalizers:
 
     A normalizer takes the successful responses of its (source, freq),
     already joined to the catalog, and returns rows with the API
-    observation columns (``api.OBS_COLUMNS`` plus ``api.CARRIED``).
+    observation columns (``api.OBS_COLUMNS`` plus ``api.CARRIED``), and optionally
+    ``raw_text``, the published text that a point was rejected for.
     """
 
     def __init__(self) -> None:
@@ -61,14 +62,16 @@ def normalize_api(matched: DataFrame, normalizers: Normalizers | None = None) ->
     built_in = [api.ROUTES[pair] for pair, fn in routes.items()
                 if pair in api.ROUTES and fn is api.BUILT_IN[api.ROUTES[pair]]]
     frames = [api.normalize_routes(matched, built_in, parsers=routes).select(
-        *api.OBS_COLUMNS, *api.CARRIED)]
+        *api.OBS_COLUMNS, *api.CARRIED, "raw_text")]
     for (source, freq), fn in routes.items():
         if ((source, freq) in api.ROUTES
                                 and api.ROUTES[(source, freq)] in built_in):
             continue
         routed = api.only_successful(matched).where(
             (F.col("source") == source) & (F.col("freq") == freq))
-        frames.append(fn(routed).select(*api.OBS_COLUMNS, *api.CARRIED))
+        rows = fn(routed)
+        text = F.col("raw_text") if "raw_text" in rows.columns else F.lit(None).cast("string")
+        frames.append(rows.select(*api.OBS_COLUMNS, *api.CARRIED, text.alias("raw_text")))
     return _union(frames)
 
 
@@ -89,13 +92,13 @@ def as_dispatch_rows(api_rows: DataFrame | None, file_rows: DataFrame | None) ->
             F.lit(None).cast(FOOTNOTES_TYPE).alias("footnotes"), "reject_reason", "load_at",
             F.lit(None).cast("bigint").alias("response_id"), "unit", "sheet_name", "description",
             F.lit(None).cast("int").alias("start_year"),
-            F.lit(None).cast("int").alias("start_month")))
+            F.lit(None).cast("int").alias("start_month"), "raw_text"))
     if api_rows is not None:
         frames.append(api_rows.select(
             F.lit("api").alias("origin"), F.col("response_id").cast("string").alias("ref"),
             "country", "category", "indicator", "pos", "source", "code_name", "freq", "calc",
             "date", "value", "footnotes", "reject_reason", "load_at", "response_id", "unit",
-            "sheet_name", "description", "start_year", "start_month"))
+            "sheet_name", "description", "start_year", "start_month", "raw_text"))
     return _union(frames)
 
 

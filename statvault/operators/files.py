@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from statvault.functions.files import file_ext
 from statvault.functions.periods import (DATETIME_LABEL, csv_period_date, csv_period_kept,
                                          is_section_date, sheet_period_date)
-from statvault.functions.values import clean_value
+from statvault.functions.values import clean_value, raw_text
 from statvault.operators.catalog import with_catalog
 from statvault.sources.period_csv import scan_period_csv
 
@@ -46,7 +46,7 @@ def normalize_period_csv(series: DataFrame, csv_files: DataFrame) -> DataFrame:
     return rows.select(
         "file_path", "country", "category", "indicator", F.col("line_no").alias("pos"), "source",
         "code_name", "freq", "calc", date.alias("date"), F.when(reason.isNull(), value).alias("value"),
-        reason.alias("reject_reason"), *CARRIED)
+        reason.alias("reject_reason"), *CARRIED, raw_text(reason, F.col("period"), F.col("value")))
 
 
 def _workbook_series(series: DataFrame) -> DataFrame:
@@ -159,12 +159,13 @@ def normalize_workbook(series: DataFrame, cells: DataFrame) -> DataFrame:
     kept = rows.select(
         "file_path", "country", "category", "indicator", F.col("row_idx").alias("pos"), "source",
         "code_name", "freq", "calc", "date", F.when(reason.isNull(), value).alias("value"),
-        reason.alias("reject_reason"), *CARRIED)
+        reason.alias("reject_reason"), *CARRIED, raw_text(reason, F.col("label"), F.col("raw")))
     missing = located.where(~F.col("found")).select(
         "file_path", "country", "category", "indicator", F.lit(None).cast("int").alias("pos"),
         "source", "code_name", "freq", "calc", F.lit(None).cast("date").alias("date"),
         F.lit(None).cast("decimal(20,4)").alias("value"),
-        F.lit("code_not_found").alias("reject_reason"), *CARRIED)
+        F.lit("code_not_found").alias("reject_reason"), *CARRIED,
+        F.lit(None).cast("string").alias("raw_text"))
     return kept.unionByName(missing)
 
 
@@ -184,6 +185,6 @@ def unrouted_files(series: DataFrame, cells: DataFrame) -> DataFrame:
         "file_path", "country", "category", "indicator", F.lit(None).cast("int").alias("pos"),
         "source", "code_name", "freq", "calc", F.lit(None).cast("date").alias("date"),
         F.lit(None).cast("decimal(20,4)").alias("value"), F.lit("no_route").alias("reject_reason"),
-        *CARRIED)
+        *CARRIED, F.lit(None).cast("string").alias("raw_text"))
 
 

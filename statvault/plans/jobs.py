@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.functions.notes import FOOTNOTES_TYPE
-from statvault.operators import api, dispatch, drift, files, history, metrics, quality, releases, staging, vintages
 from statvault.functions.payloads import payload_checksum
+from statvault.functions.periods import utc_date
+from statvault.operators import (api, dispatch, drift, files, history, metrics, outages, quality, releases,
+                                 staging, vintages)
 from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
 from statvault.operators.status import status_columns
@@ -293,6 +295,22 @@ def staged_observations(rows: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         _ts(run_ts).alias("processed"), "load_at", "pos", "response_id")
 
 
+def vintage_points(t: Tables, run: Run) -> DataFrame:
+    """Every value that a vintage gave a date, parsed once and written for several uses."""
+    return run.write(history.per_vintage(all_observations(t.responses, t.catalog)), "points")
+
+
+def backtest_panel(t: Tables, run: Run) -> DataFrame:
+    """:func:`history.backtest_panel` up to the month of the last landed response."""
+    until = t.responses.agg(utc_date(F.max("load_at")))
+    return history.backtest_panel(vintage_points(t, run), t.catalog, until.first()[0])
+
+
+def series_outages(t: Tables, run: Run) -> DataFrame:
+    """Unbroken runs of responses without usable data (see :func:`outages.series_outages`)."""
+    return run.write(outages.series_outages(t.responses, t.catalog, all_observations(t.responses, t.catalog)), "outages")
+
+
 def staging_rebuild(t: Tables, run: Run, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Rebuild staging in one batch from every stored vintage (newest vintage wins)."""
     rows = all_observations(t.responses, t.catalog).persist(StorageLevel.MEMORY_AND_DISK)

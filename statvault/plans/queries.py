@@ -16,8 +16,8 @@ from statvault.functions import notes as note_fns
 from statvault.functions import payloads as payload_fns
 from statvault.functions.payloads import is_json_object, parse_body
 from statvault.functions import values as value_fns
-from statvault.operators import (api, catalog, coverage, dispatch, files, history, metrics, quality,
-                                 reports, staging, status, vintages)
+from statvault.operators import (api, catalog, coverage, dispatch, files, history, metrics, outages,
+                                 quality, reports, staging, status, vintages)
 from statvault.plans import jobs
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
@@ -532,6 +532,28 @@ def vintage_retention(spark: SparkSession, root: str) -> DataFrame:
     return jobs.vintage_retention(_t(spark, root), Run(spark, "vintage_retention"))
 
 
+def first_published_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Each metric as first published beside its present value."""
+    t = _t(spark, root)
+    return history.first_published_metrics(jobs.vintage_points(t, Run(spark, "first_published")), t.catalog)
+
+
+def backtest_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The newest figure of each series at every month-end, as known then."""
+    return jobs.backtest_panel(_t(spark, root), Run(spark, "backtest_panel"))
+
+
+def series_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each series stopped delivering usable data, for how long and why."""
+    return jobs.series_outages(_t(spark, root), Run(spark, "series_outages"))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected texts per day of landing, source and reason."""
+    t = _t(spark, root)
+    return outages.quarantine_report(_dispatch_rows(t), t.manifest)
+
+
 def fetch_cadence(spark: SparkSession, root: str) -> DataFrame:
     return vintages.fetch_cadence(_t(spark, root).responses)
 
