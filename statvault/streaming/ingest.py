@@ -149,6 +149,38 @@ def _write_by_series(df: DataFrame, path: str) -> None:
      .partitionBy("bucket").parquet(path))
 
 
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def _logged_observations(log: DataFrame) -> DataFrame:
+    """Rows of the staging log as observations with the vintage that each comes from."""
+    return log.select(
+        *[c for c in staging.STAGING_COLUMNS if c != "id"], F.col("vintage_load_at").alias("load_at"),
+        F.col("vintage_response_id").alias("response_id"), F.col("vintage_pos").alias("pos"))
+
+
+def _last_marts(log: DataFrame) -> DataFrame:
+    """Mart rows of each series from the last batch of the mart log that touched it."""
+    last = log.groupBy(*metrics.SERIES).agg(F.max("batch_id").alias("batch_id"))
+    return join_null_safe(log, last, [*metrics.SERIES, "batch_id"], "left_semi").drop("level", "batch_id")
+
+
+def log_parts(batches: int, fan_in: int) -> list[tuple[int, int]]:
+    """The fewest parts, as (level, last batch), that hold the first ``batches`` batches of a log.
+
+    A part of level n holds ``fan_in ** n`` batches; fewer than ``fan_in`` parts of a level are needed.
+    """
+    parts, level, done = [], 0, 0
+    while fan_in ** (level + 1) <= batches:
+        level += 1
+    for size_of in range(level, -1, -1):
+        while done + fan_in ** size_of <= batches:
+            done += fan_in ** size_of
+            parts.append((size_of, done - 1))
+    return parts
+
+
 class IncrementalIngest:
     """Micro-batch merge of landed responses into staging and the mart.
 
@@ -162,11 +194,19 @@ class IncrementalIngest:
     buckets of its own series, not the whole table.
     Outputs of batch ``n`` live in folders named ``batch_id=n``; a retried
     batch overwrites only its own.
+
+    The logs are compacted as they grow: every ``fan_in`` parts of one level
+    are merged into one of the next, which keeps a single row per key (or the
+    last mart of each series). A batch so reads a number of parts that grows
+    with the logarithm of the batches before it. Merged parts are written
+    anew and never replace others, so readers and retries are not disturbed.
+    A batch counts for readers once it is listed in ``finished``.
     """
 
     def __init__(self, spark: SparkSession, catalog: DataFrame, initial_staging: DataFrame,
-                 run: Run) -> None:
+                 run: Run, fan_in: int = 8) -> None:
         self.spark = spark
+        self.fan_in = fan_in
         self.catalog = catalog.select(*CATALOG_COLUMNS)
         self.initial = initial_staging.select(*staging.STAGING_COLUMNS)
         self.run = run
@@ -174,11 +214,36 @@ class IncrementalIngest:
     def _version(self, table: str, batch_id: int) -> str:
         return self.run.table(f"{table}/batch_id={batch_id}")
 
+    def _part(self, table: str, level: int, last: int) -> str:
+        return self.run.table(f"{table}/level={level}/batch_id={last}")
+
+    def _read_parts(self, table: str, parts: list[tuple[int, int]]) -> DataFrame | None:
+        """Rows of some parts of a log, with level and batch_id; None if none has a row."""
+        try:
+            return (self.spark.read.option("basePath", self.run.table(table))
+                    .parquet(*[self._part(table, *part) for part in parts])) if parts else None
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
     def _log(self, table: str, upto: int | None = None) -> DataFrame | None:
-        log = _read_or_none(self.spark, self.run.table(table))
-        if log is not None and upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-        return log
+        """A log as of batch ``upto``, by default the last finished one."""
+        if upto is None:
+            finished = _read_or_none(self.spark, self.run.table("finished"))
+            upto = -1 if finished is None else finished.agg(F.max("batch_id")).first()[0]
+        return self._read_parts(table, log_parts(upto + 1, self.fan_in))
+
+    def _compact(self, table: str, batch_id: int, merge, write) -> None:
+        """Merge the parts that batch ``batch_id`` completes, level by level."""
+        level = 1
+        while (batch_id + 1) % self.fan_in ** level == 0:
+            size = self.fan_in ** (level - 1)
+            parts = [(level - 1, batch_id - size * back) for back in reversed(range(self.fan_in))]
+            rows = self._read_parts(table, parts)
+            merged = self.initial.where(F.lit(False)) if rows is None else merge(rows)
+            write(merged, self._part(table, level, batch_id))
+            level += 1
 
     def staging(self, series: DataFrame | None = None, upto: int | None = None) -> DataFrame:
         """Current staging (optionally only some series, as of batch ``upto``)."""
@@ -192,25 +257,19 @@ class IncrementalIngest:
             if log is not None:
                 log = join_null_safe(log.where(F.col("bucket").isin(buckets)), series,
                                      metrics.SERIES, "left_semi")
-        if log is None:
-            return base
-        logged = log.select(
-            *[c for c in staging.STAGING_COLUMNS if c != "id"],
-            F.col("vintage_load_at").alias("load_at"),
-            F.col("vintage_response_id").alias("response_id"),
-            F.col("vintage_pos").alias("pos"))
-        return staging.merge_latest(base, logged)
+        return base if log is None else staging.merge_latest(base, _logged_observations(log))
+
+    def _newest_per_key(self, log: DataFrame) -> DataFrame:
+        return staging.merge_latest(self.initial.where(F.lit(False)), _logged_observations(log), keep_vintage=True)
 
     def mart(self) -> DataFrame:
         """Current mart: each series from the last batch that touched it, else rebuilt."""
         log = self._log("mart_log")
         if log is None:
             return metrics.build_mart(self.initial)
-        last = log.groupBy(*metrics.SERIES).agg(F.max("batch_id").alias("batch_id"))
-        logged = join_null_safe(log, last, [*metrics.SERIES, "batch_id"], "left_semi")
-        untouched = join_null_safe(self.initial, last, metrics.SERIES, "left_anti")
-        return (logged.drop("batch_id")
-                .unionByName(metrics.build_mart(untouched)))
+        logged = _last_marts(log)
+        untouched = join_null_safe(self.initial, log.select(*metrics.SERIES).distinct(), metrics.SERIES, "left_anti")
+        return logged.unionByName(metrics.build_mart(untouched))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
@@ -223,12 +282,14 @@ class IncrementalIngest:
             self._version("quarantine", batch_id))
         empty = self.initial.where(F.lit(False))
         winners = staging.merge_latest(empty, jobs.staged_observations(obs), keep_vintage=True)
-        _write_by_series(winners, self._version("staging_log", batch_id))
+        _write_by_series(winners, self._part("staging_log", 0, batch_id))
+        self._compact("staging_log", batch_id, self._newest_per_key, _write_by_series)
         touched = (obs.where(F.col("reject_reason").isNull())
                    .select("country", "indicator", F.col("calc").alias("method")).distinct())
         current = self.staging(touched, upto=batch_id)
-        metrics.build_mart(current).write.mode("overwrite").parquet(
-            self._version("mart_log", batch_id))
+        _write(metrics.build_mart(current), self._part("mart_log", 0, batch_id))
+        self._compact("mart_log", batch_id, _last_marts, _write)
+        _write(self.spark.range(1), self._version("finished", batch_id))
         obs.unpersist()
         batch.unpersist()
 
