@@ -33,6 +33,16 @@ ROUTES = {
 }
 
 
+def each_response_once(responses: DataFrame) -> DataFrame:
+    """``responses`` without copies, which have an equal response_id (files landed twice).
+
+    Whether there are any is found from the ids alone; only then are bodies moved, before they are
+    parsed into many more bytes of points.
+    """
+    repeated = responses.groupBy("response_id").count().where("count > 1")
+    return responses if repeated.isEmpty() else responses.dropDuplicates(["response_id"])
+
+
 def matched_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Responses joined to every catalog row of their country and indicator, with status.
 
@@ -41,11 +51,12 @@ def matched_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     The parsers below use only rows whose status is success. The status is a
     projected column, not a filter: Spark pushes filters down to the scan,
     which would run the JSON parsing before the input is spread over tasks.
+    Each response meets each catalog row once, however often either is stored.
     """
     status, _ = status_columns(F.col("body"), F.col("source"))
-    rows = (responses.drop("path").withColumn("_status", status)
+    rows = (each_response_once(responses.drop("path")).withColumn("_status", status)
             .withColumnRenamed("source", "_resp_source"))
-    return with_catalog(rows, catalog)
+    return with_catalog(rows, catalog.dropDuplicates(["country", "category", "indicator"]))
 
 
 def _ok(df: DataFrame) -> Column:
@@ -183,12 +194,7 @@ def normalize_routes(matched: DataFrame, routes=None, parsers=None) -> DataFrame
     shaped = exploded.select(
         "*", F.when(F.col("_body_reason").isNull(), F.col("_pos")).alias("_elem_pos"),
         date.alias("_date"), period.alias("_period"), F.col("e.v").alias("_raw"), notes.cast(FOOTNOTES_TYPE).alias("_notes"))
-    return _distinct(_finish(shaped))
-
-
-def _distinct(obs: DataFrame) -> DataFrame:
-    # Landed files listed twice give identical rows; keep one per element.
-    return obs.dropDuplicates(["response_id", "category", "pos"])
+    return _finish(shaped)
 
 
 def normalize_bls_monthly(matched: DataFrame) -> DataFrame:

@@ -57,3 +57,12 @@ def test_responses_are_scanned_once_for_all_routes(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(dispatch.normalize_api(api.matched_responses(t.responses, t.catalog)))
     assert len(re.findall(r"Location: .*responses\.parquet", plan)) == 1
+
+
+def test_parsed_points_are_not_shuffled(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(dispatch.normalize_api(api.matched_responses(t.responses, t.catalog)))
+    generated = re.findall(r"\((\d+)\) Generate", plan)
+    assert generated
+    # Nodes are numbered from the scans up: no exchange comes after the points are made.
+    assert all(int(n) < int(generated[0]) for n in re.findall(r"\((\d+)\) Exchange", plan))
