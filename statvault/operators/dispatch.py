@@ -102,6 +102,15 @@ def as_dispatch_rows(api_rows: DataFrame | None, file_rows: DataFrame | None) ->
     return _union(frames)
 
 
+def with_landing(rows: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Dispatch rows with ``landed_at``: when their response landed, or when their file first did."""
+    file = ["file_path", "country", "indicator"]
+    first = downloads.groupBy(*file).agg(F.min("load_at").alias("_landed")).select(
+        F.lit("file").alias("origin"), F.col("file_path").alias("ref"), "country", "indicator", "_landed")
+    return rows.join(first, ["origin", "ref", "country", "indicator"], "left").withColumn(
+        "landed_at", F.coalesce("_landed", "load_at")).drop("_landed")
+
+
 def normalize_dispatch(responses: DataFrame, catalog: DataFrame, downloads: DataFrame,
                        csv_files: DataFrame, cells: DataFrame,
                        normalizers: Normalizers | None = None) -> DataFrame:

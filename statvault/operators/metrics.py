@@ -57,6 +57,17 @@ def calendar_lag(staging: DataFrame) -> DataFrame:
             .drop("_month_idx"))
 
 
+def with_compared_row(staging: DataFrame) -> DataFrame:
+    """Staging rows with prev_id, the row whose value is their prev_value in the mart (ties: smallest id)."""
+    def id_months_back(n: int) -> Column:
+        frame = _months_window().rangeBetween(-n, -n)
+        return -F.max(F.struct("date", "value", (-F.col("id")).alias("id"))).over(frame)["id"]
+
+    method = F.col("method")
+    found = F.when(method.isin("net", "mom"), id_months_back(1)).when(method == "yoy", id_months_back(12))
+    return with_month_index(staging).withColumn("prev_id", found).drop("_month_idx")
+
+
 def final_metric_of(method: Column, value: Column, prev_value: Column) -> Column:
     return (F.when(method == "net", net_change_of(value, prev_value))
             .when(method.isin("mom", "yoy"), pct_change(value, prev_value))

@@ -18,7 +18,7 @@ from statvault.functions.notes import FOOTNOTES_TYPE
 from statvault.functions.payloads import payload_checksum
 from statvault.functions.periods import utc_date
 from statvault.operators import (api, dispatch, drift, files, history, metrics, outages, quality, releases,
-                                 staging, vintages)
+                                 staging, tracing, vintages)
 from statvault.operators.catalog import CATALOG_COLUMNS, filter_catalog, with_catalog
 from statvault.operators.sequence import previous_in_series
 from statvault.operators.status import status_columns
@@ -311,6 +311,12 @@ def series_outages(t: Tables, run: Run) -> DataFrame:
     return run.write(outages.series_outages(t.responses, t.catalog, all_observations(t.responses, t.catalog)), "outages")
 
 
+def trace_metrics(staging_df: DataFrame, rows: DataFrame, downloads: DataFrame, run: Run) -> DataFrame:
+    """The releases behind every metric's two values; ``rows`` from ``dispatch.normalize_dispatch``."""
+    traced = tracing.trace_values(staging_df, dispatch.with_landing(rows, downloads))
+    return tracing.trace_metrics(run.write(traced, "traced"))
+
+
 def staging_rebuild(t: Tables, run: Run, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Rebuild staging in one batch from every stored vintage (newest vintage wins)."""
     rows = all_observations(t.responses, t.catalog).persist(StorageLevel.MEMORY_AND_DISK)

@@ -548,6 +548,12 @@ def series_outages(spark: SparkSession, root: str) -> DataFrame:
     return jobs.series_outages(_t(spark, root), Run(spark, "series_outages"))
 
 
+def trace_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The landed releases behind both values of every published metric."""
+    t = _t(spark, root)
+    return jobs.trace_metrics(t.staging, _dispatch_rows(t), t.manifest, Run(spark, "trace_metrics"))
+
+
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected texts per day of landing, source and reason."""
     t = _t(spark, root)
