@@ -11,7 +11,7 @@ POINT = ["date", "source", "code", "country", "frequency"]
 
 
 def trace_values(staging: DataFrame, rows: DataFrame) -> DataFrame:
-    """Staging rows with status, ref and load_at of the last release that has the staged value.
+    """Staging rows (id, series, date, value) with status, ref and load_at of the last release with that value.
 
     ``rows`` are parsed points with ``landed_at`` (``dispatch.with_landing``). Releases of a point follow
     each other by landing time, responses before files. ``current``: the last one has the staged
@@ -24,11 +24,13 @@ def trace_values(staging: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(is_file, F.col("ref")).alias("file_path"), "pos", "value", "ref")
     values = rows.where("reject_reason is null").withColumnsRenamed({"code_name": "code", "freq": "frequency"}).groupBy(
         *POINT, "value").agg(F.max(place).alias("_match"))
-    last = values.groupBy(*POINT).agg(F.max("_match").alias("_last"))
-    traced = staging.join(last, POINT, "left").join(values, [*POINT, "value"], "left")
+    staged = ["id", "country", "indicator", "method", "date", "value"]
+    traced = (staging.select(*staged, "source", "code", "frequency")
+              .join(values.withColumnRenamed("value", "_found"), POINT, "left").groupBy(*staged)
+              .agg(F.max("_match").alias("_last"), F.max(F.when(F.col("_found") == F.col("value"), F.col("_match"))).alias("_match")))
     status = (F.when(F.col("_last").isNull(), "unsourced").when(F.col("_match").isNull(), "contradicted")
               .when(F.col("_last.value") == F.col("value"), "current").otherwise("superseded"))
-    return traced.select(*staging.columns, status.alias("status"), F.col("_match.ref").alias("ref"),
+    return traced.select(*staged, status.alias("status"), F.col("_match.ref").alias("ref"),
                          F.col("_match.load_at").alias("load_at"))
 
 
