@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from statvault.operators import drift
+from statvault.operators import coverage, drift
 from statvault.plans import jobs, queries
 from statvault.plans.store import Run
 
@@ -15,17 +15,15 @@ def plain_start(day, frequency):
     return months and dt.date(day.year, (day.month - 1) // months * months + 1, 1)
 
 
-def test_backfill_plan(spark, sf001):
+def plain_plan(staging, stored):
     series, filled = {}, set()
-    for r in spark.read.parquet(f"{sf001}/staging.parquet").collect():
+    for r in staging.collect():
         start = plain_start(r.date, r.frequency)
         if start:
             key = r.source, r.code, r.country, r.frequency
             series.setdefault(key, set()).add(start)
             if r.value is not None:
                 filled.add((*key, start))
-    stored = {(r.source, r.code_name, r.country, r.freq, plain_start(r.date, r.freq))
-              for r in queries.normalize_dispatch(spark, sf001).where("reject_reason is null").collect()}
     expected = {}
     for key, starts in series.items():
         day = min(starts)
@@ -33,9 +31,20 @@ def test_backfill_plan(spark, sf001):
             if plain_start(day, key[3]) == day and (*key, day) not in filled:
                 expected[*key, day] = (*key, day) in stored
             day += dt.timedelta(days=1)
-    rows = queries.backfill_plan(spark, sf001).collect()
-    found = {(r.source, r.code, r.country, r.frequency, r.period_start): r.in_store for r in rows}
-    assert found == expected and len(rows) == len(expected)
+    return expected
+
+
+def test_backfill_plan(spark, sf001):
+    """On the table as it is, and with a third of its rows taken out to make more gaps."""
+    staging = spark.read.parquet(f"{sf001}/staging.parquet")
+    thinned = staging.where("pmod(xxhash64(id), 3) > 0")
+    parsed = queries.normalize_dispatch(spark, sf001)
+    stored = {(r.source, r.code_name, r.country, r.freq, plain_start(r.date, r.freq))
+              for r in parsed.where("reject_reason is null").collect()}
+    for table, plan in [(staging, queries.backfill_plan(spark, sf001)), (thinned, coverage.backfill_plan(thinned, parsed))]:
+        rows = plan.collect()
+        found = {(r.source, r.code, r.country, r.frequency, r.period_start): r.in_store for r in rows}
+        assert found == plain_plan(table, stored) and len(rows) == len(found) > 0
     assert len(found) > 100
 
 
