@@ -37,12 +37,13 @@ def read_landed(spark: SparkSession, folder: str, name: str, schema: str,
                 max_files: int | None = None) -> DataFrame:
     """Parquet files named ``name*.parquet`` in ``folder`` as a stream, oldest first.
 
-    A micro-batch takes all files that have landed, or ``max_files`` at most.
+    Each may also be a folder of part files, as Spark writes a table. A micro-batch takes all
+    files that have landed, or ``max_files`` at most.
     """
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    stream = spark.readStream.schema(schema)
     if max_files is not None:
         stream = stream.option("maxFilesPerTrigger", max_files)
-    return stream.parquet(folder)
+    return stream.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run_to_end(query) -> None:
@@ -130,8 +131,8 @@ def stream_file_registry(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, "stream_file_registry")
     for query in start_file_registry(spark, root, t.catalog, t.file_registry, run):
         _run_to_end(query)
-    added = spark.read.parquet(run.table("registry_added"))
-    return t.file_registry.select(*vintages.REGISTRY_COLUMNS).unionByName(added)
+    stored = t.file_registry.select(*vintages.REGISTRY_COLUMNS)
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(run.table("registry_added")))
 
 
 # Incremental staging ---------------------------------------------------------
