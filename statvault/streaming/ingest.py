@@ -82,8 +82,9 @@ def start_raw_store(spark: SparkSession, landing: str, run: Run, name: str = "re
 
 def raw_store_result(spark: SparkSession, run: Run) -> DataFrame:
     """Stored bodies with n_seen, the distinct responses that carried each body."""
-    stored = spark.read.parquet(run.table("raw_store"))
-    counts = (spark.read.parquet(run.table("sightings")).groupBy("checksum")
+    # The schemas are given, as nothing is written if nothing has landed.
+    stored = spark.read.schema(f"{RESPONSES_SCHEMA}, checksum string").parquet(run.table("raw_store"))
+    counts = (spark.read.schema("checksum string, response_id bigint").parquet(run.table("sightings")).groupBy("checksum")
               .agg(F.countDistinct("response_id").alias("n_seen")))
     return stored.join(counts, on="checksum").select(
         "response_id", "country", "indicator", "source", "load_at", "n_seen")
