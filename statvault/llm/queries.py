@@ -95,14 +95,12 @@ def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A uniform shuffle of all documents into 40 shards of equal row counts."""
+    """All documents written in uniformly random order to 40 shards of equal row counts, as read back."""
+    shards = sharding.write_shards(_table(spark, sf_dir, "documents"), new_run_dir(spark, "llm/shards"), shards=40)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    sizes = _table(spark, sf_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(sizes, shards=40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shards.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

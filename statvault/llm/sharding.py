@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, running_total
-from statvault.llm.tables import written
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = 40, seed: int = 1,
@@ -25,9 +24,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 40, seed: int = 1,
     the rows and ``seed`` alone; nulls and repeated rows are rows like others. The matrix has
     ``buckets`` times ``shards`` counts, whatever the number of rows.
     """
-    columns = [F.col(c) for c in rows.columns]
-    rows = written(rows, "shuffle-input").withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets)))
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    # Two hashes stand for the whole row, so that counting and ordering don't move its columns.
+    rows = rows.withColumn("_key", F.xxhash64(F.lit(seed), *columns)).withColumn(
+        "_tie", F.xxhash64(F.lit(~seed), *columns)).withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
     counts = sorted(rows.groupBy("_bucket").count().collect())
     total = sum(n for _, n in counts)
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
@@ -36,9 +36,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 40, seed: int = 1,
                                  strict=True):
         matrix.append((bucket, [sum(sent[:i + 1]) for i in range(shards)]))
     ends = rows.sparkSession.createDataFrame(matrix, "_bucket long, _ends array<long>")
-    order = [F.lit(seed), *columns]
-    placed = (running_total(rows, "_bucket", order, F.lit(1), "_rank", pieces=1)
-              .join(F.broadcast(ends), "_bucket")
-              .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))))
-              .drop("_bucket", "_ends", "_rank"))
-    return running_total(placed, "shard", order, F.lit(1), "slot")
+    order = [F.col("_key"), F.col("_tie")]
+
+    def placed(df: DataFrame) -> DataFrame:
+        return (running_total(df, "_bucket", order, F.lit(1), "_rank", pieces=1)
+                .join(F.broadcast(ends), "_bucket")
+                .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))))
+                .drop("_bucket", "_ends", "_rank"))
+
+    narrow = rows.select("_bucket", "_key", "_tie")
+    return running_total(placed(rows), "shard", order, F.lit(1), "slot", narrow=placed(narrow)).drop("_key", "_tie")
+
+
+def write_shards(rows: DataFrame, path: str, **options) -> DataFrame:
+    """Write whole ``rows`` below ``path``, a new folder, as one folder ``shard=<i>`` for each shard.
+
+    Rows of a file stand in the order of their slots. Takes the options of
+    :func:`shuffle_into_shards` and returns the shards as read back.
+    """
+    placed = shuffle_into_shards(rows, **options).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, hypergeometric, permuted
 from statvault.llm.mixture import draw_slots, mix_blocks, mix_sources, repeat_to_targets, targets
-from statvault.llm.sharding import shuffle_into_shards
+from statvault.llm.sharding import shuffle_into_shards, write_shards
 
 
 def test_hypergeometric_counts_are_fair():
@@ -48,6 +48,16 @@ def test_shards(spark):
     assert shuffle_into_shards(rows.limit(2), 7).count() == 2
 
 
+def test_written_shards_hold_whole_rows(spark, tmp_path):
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é\n"), F.col("id").cast("int")).alias("text"),
+                                   F.when(F.col("id") % 2 > 0, "a").alias("source"))
+    found = write_shards(rows, f"{tmp_path}/shards", shards=7)
+    assert sorted(map(tuple, found.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert {p.name for p in (tmp_path / "shards").glob("shard=*")} == {f"shard={i}" for i in range(7)}
+    places = Counter((r.shard, r.slot) for r in found.collect())
+    assert len(places) == 300 and max(slot for _, slot in places) == 42
+
+
 def test_targets():
     assert targets([100, 100, 100]) == pytest.approx([200, 500 / 3, 250 / 3][:1] + [500 / 3, 250 / 3])
     assert targets([1000, 10, 10]) == pytest.approx([1490, 20, 20])
