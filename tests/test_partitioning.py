@@ -33,3 +33,12 @@ def test_parsing_ignores_partitioning(spark, data_dir):
     a = jobs.all_observations(responses.repartition(1), catalog).select(*cols)
     b = jobs.all_observations(responses.repartition(6, "load_at"), catalog).select(*cols)
     assert spark_bag(a) == spark_bag(b)
+
+
+def test_tasks_that_parse_grow_with_the_bodies(spark, sf0001, monkeypatch):
+    landed = spark.read.parquet(f"{sf0001}/responses.parquet").dropDuplicates(["response_id"])
+    size = landed.agg(F.sum(F.octet_length("body"))).first()[0]
+    monkeypatch.setattr(api, "TASK_BYTES", size // 20)
+    for rows in (landed, landed.union(landed)):
+        once = api.each_response_once(rows)
+        assert once.rdd.getNumPartitions() >= 20 and once.count() == landed.count()
