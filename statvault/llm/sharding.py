@@ -55,5 +55,7 @@ def write_shards(rows: DataFrame, path: str, **options) -> DataFrame:
     :func:`shuffle_into_shards` and returns the shards as read back.
     """
     placed = shuffle_into_shards(rows, **options).sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path, compression="zstd")
+    # Shards are written once and kept, so they are packed more tightly than by default.
+    (placed.write.partitionBy("shard").option("parquet.compression.codec.zstd.level", "9")
+     .parquet(path, compression="zstd"))
     return rows.sparkSession.read.schema(placed.schema).parquet(path)
