@@ -28,7 +28,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
+    """Mix the sources block by block, so that each meets its target weight."""
     return mixture.repeat_to_targets(docs)
 
 

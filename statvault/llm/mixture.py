@@ -22,6 +22,7 @@ SPACE = r"\x20\x09-\x0D"
 _WORD = f"(?:[^{SPACE}]++[{SPACE}]*+)"  # with the white space after it
 _SLICE = 4096  # slots made from one row at a time
 _TASK_SLOTS = 1 << 20
+_RUN = 512  # slots of a shard that stay together in one file
 
 
 def targets(sizes: list[int], share: float = 1.5, most: float = 2.0,
@@ -84,12 +85,12 @@ def _block_key(seed: int, turn: Column) -> tuple[Column, ...]:
     return F.lit(seed), F.col("number"), turn.cast("long")
 
 
-def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: int, shards: int,
-               seed: int) -> DataFrame:
-    """One row for each block that the mix takes: shard, slot (place in it), source, number, block."""
-    blocks = [-(-size // block) for _, size, _ in sources]
-    slots = [min(int(most * n), round(n * t / size)) if size else 0
-             for n, (_, size, t) in zip(blocks, sources, strict=True)]
+def deal_slots(sources: list[tuple], slots: list[int], block: int, shards: int, seed: int) -> list[tuple]:
+    """Deal each source's ``slots`` to shards of equal length.
+
+    Returns a range for each shard and source with slots in it: shard, length (of the shard), shift
+    (from a source's turns to the shard's slots), source, number, blocks, first and last turn.
+    """
     total = sum(slots)
     lengths = [total // shards + (i < total % shards) for i in range(shards)]
     first, ranges = [0] * len(slots), []
@@ -97,28 +98,52 @@ def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: in
         before = 0
         for i, n in enumerate(counts):
             if n:
-                ranges.append((shard, lengths[shard], before - first[i], sources[i][0], i, blocks[i],
-                               first[i], first[i] + n - 1))
+                ranges.append((shard, lengths[shard], before - first[i], sources[i][0], i,
+                               -(-sources[i][1] // block), first[i], first[i] + n - 1))
             first[i] += n
             before += n
+    return ranges
+
+
+RANGES = ("shard int, length long, shift long, source string, number int, blocks long, a long, b long")
+
+
+def _slot(turn: Column, seed: int) -> Column:
+    """The place in its shard of a source's ``turn``, which lies in a range of :func:`deal_slots`."""
+    return permuted(turn + F.col("shift"), F.col("length"), F.lit(seed), F.lit("slot"), F.col("shard"))
+
+
+def draw_slots(spark: SparkSession, sources: list[tuple], most: float, block: int, shards: int,
+               seed: int) -> DataFrame:
+    """One row for each block that the mix takes: shard, slot (place in it), source, number, block."""
+    blocks = [-(-size // block) for _, size, _ in sources]
+    slots = [min(int(most * n), round(n * t / size)) if size else 0
+             for n, (_, size, t) in zip(blocks, sources, strict=True)]
+    ranges, total = deal_slots(sources, slots, block, shards, seed), sum(slots)
     # A long range is cut before its slots are made.
     # The number of tasks is set by these slots: Spark would go by the few rows they come from.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _TASK_SLOTS)
     kept = ["shard", "length", "shift", "source", "number", "blocks"]
-    turns = (spark.createDataFrame(ranges, "shard int, length long, shift long, source string, "
-                                           "number int, blocks long, a long, b long")
+    turns = (spark.createDataFrame(ranges, RANGES)
              .select(*kept, "b", F.explode(F.sequence("a", "b", F.lit(_SLICE))).alias("a"))
              .repartition(tasks, "shard", "number", "a")
              .select(*kept, F.explode(F.sequence(
                  "a", F.least(F.col("b"), F.col("a") + _SLICE - 1))).alias("turn")))
     turn, blocks_ = F.col("turn"), F.col("blocks")
     return turns.select(
-        "shard", permuted(turn + F.col("shift"), F.col("length"), F.lit(seed), F.lit("slot"),
-                          F.col("shard")).alias("slot"), "source", "number",
+        "shard", _slot(turn, seed).alias("slot"), "source", "number",
         permuted(turn % blocks_, blocks_, *_block_key(seed, F.floor(turn / blocks_)))
         .alias("block"))
 
 
+def cut_blocks(text: Column, block: int) -> Column:
+    """``text`` in pieces, one for each block of its source's row that it has words in."""
+    # A document's first piece fills up the block in which it starts.
+    return F.regexp_extract_all(text, F.concat(
+        F.lit(f"^[{SPACE}]*+{_WORD}{{1,"), (block - F.col("start") % block).cast("string"),
+        F.lit(f"}}+|{_WORD}{{1,{block}}}+")), F.lit(0))
+
+
 def pack_blocks(rows: DataFrame, block: int, taken: Column) -> DataFrame:
     """The blocks of all sources for which ``taken`` (of columns of ``rows`` and block) holds.
 
@@ -128,11 +153,8 @@ def pack_blocks(rows: DataFrame, block: int, taken: Column) -> DataFrame:
     document in it the start of the document in its source's row and its words in the block.
     """
     start, end, at = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block
-    # A document's first piece fills up the block in which it starts.
-    cut = F.concat(F.lit(f"^[{SPACE}]*+{_WORD}{{1,"), (block - start % block).cast("string"),
-                   F.lit(f"}}+|{_WORD}{{1,{block}}}+"))
     pieces = (rows.select("number", "start", "size", "source_size", "target", F.posexplode(
-        F.regexp_extract_all("row.text", cut, F.lit(0))).alias("piece", "text"))
+        cut_blocks(F.col("row.text"), block)).alias("piece", "text"))
         .withColumn("block", F.floor(start / block) + F.col("piece")).where(taken)
         .select("number", "block", F.struct(
             "start", (F.least(at + block, end) - F.greatest(at, start)).alias("size"), "text")
@@ -184,22 +206,44 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
 
 
 def repeat_to_targets(docs: DataFrame, share: float = 1.5, most: float = 2.0,
-                      weights: tuple[int, ...] = WEIGHTS, **_: int) -> DataFrame:
-    """``docs`` repeated or left out so that each source has its target of words.
+                      weights: tuple[int, ...] = WEIGHTS, block: int = 128, shards: int = 64,
+                      seed: int = 1) -> DataFrame:
+    """The mix of :func:`mix_blocks` as rows like those of ``docs``, in the order of shards and slots.
 
-    A source's documents are taken in random order, again from the first after the last, until
-    the target is met. They stay whole but for the last one taken, whose text ends where the
-    target does; its other columns stay as they are. Takes the options of :func:`mix_blocks`;
-    those for blocks and shards change nothing here.
+    A row is what one document has in one block taken: ``text`` is that piece, the other columns stay
+    as they are. Each source meets its target to the word, for which its last block is cut. A file
+    holds whole runs of a shard's slots, so what is read together is mixed as the shard is.
     """
-    _, rows, _ = place(docs, share, most, weights)
-    goal, size = F.round("target").cast("long"), F.col("size")
-    passes = F.floor(goal / F.col("source_size"))
-    rest = F.least(size, goal - passes * F.col("source_size") - F.col("start"))
-    copies = F.concat(F.array_repeat(size, passes.cast("int")),
-                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    start = F.regexp_substr("row.text", F.concat(
-        F.lit(f"^[{SPACE}]*+{_WORD}{{"), F.col("words").cast("string"), F.lit("}+")))
-    text = F.when(F.col("words") < size, start).otherwise(F.col("row.text"))
-    return rows.select("row", "size", F.explode(copies).alias("words")).select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    _, rows, sources = place(docs, share, most, weights)
+    spark, slots, passes = docs.sparkSession, [], []
+    for number, (_, size, target) in enumerate(sources):
+        blocks, goal = -(-size // block), round(target)
+        turns = -(-goal // size) if size else 0
+        passes += [(number, i, size, blocks, goal) for i in range(turns)]
+        # The last block may be short in every pass, so one more may be needed for each.
+        slots.append(min(turns * blocks, -(-goal // block) + turns))
+    blocks = F.col("blocks")
+
+    def place_of(number: Column) -> Column:
+        return permuted(number, blocks, *_block_key(seed, F.col("pass")), back=True)
+
+    turns = F.broadcast(spark.createDataFrame(passes, "number int, pass long, all long, blocks long, goal long")
+                        .withColumn("short", place_of(blocks - 1)))
+    ranges = F.broadcast(spark.createDataFrame(deal_slots(sources, slots, block, shards, seed), RANGES)
+                         .drop("source", "blocks"))
+    row = F.col("row").withField("text", F.lit(None).cast("string"))  # the whole text isn't copied to each piece
+    pieces = (rows.select("number", "start", "size", row.alias("row"), cut_blocks(F.col("row.text"), block).alias("texts"))
+              .select("number", "start", "size", "row", F.posexplode("texts").alias("piece", "text")))
+    start, turn, first = F.col("start"), F.col("turn"), F.col("block") * block
+    # Words that the source has given before a turn: whole blocks, but for the short ones among them.
+    given = turn * block - (F.col("pass") + (F.col("short") < F.col("place")).cast("long")) * (blocks * block - F.col("all"))
+    taken = (pieces.withColumn("block", F.floor(start / block) + F.col("piece")).join(turns, "number")
+             .withColumn("place", place_of(F.col("block"))).withColumn("turn", F.col("pass") * blocks + F.col("place"))
+             .withColumn("left", F.col("goal") - given - F.greatest(start - first, F.lit(0))).where("left > 0")
+             .join(ranges, "number").where("turn between a and b"))
+    words = F.least(start + F.col("size"), first + block) - F.greatest(start, first)
+    cut = F.regexp_substr("text", F.concat(F.lit(f"^[{SPACE}]*+{_WORD}{{"), F.col("left").cast("string"), F.lit("}+")))
+    text = F.when(F.col("left") < words, cut).otherwise(F.col("text"))
+    return (taken.select("shard", _slot(turn, seed).alias("slot"), "start", "row", text.alias("text"))
+            .repartition("shard", F.floor(F.col("slot") / _RUN)).sortWithinPartitions("shard", "slot", "start")
+            .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))

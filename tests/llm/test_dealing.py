@@ -87,8 +87,10 @@ def test_mixture(spark, sf001):
             assert size % source_size == 0 and taken == pytest.approx(target * size / source_size, rel=0.02)
     repeated = repeat_to_targets(docs, block=16)
     assert repeated.columns == docs.columns
-    copies = Counter(r.doc_id for r in repeated.collect())
-    assert max(n for d, n in copies.items() if d != -4) == 2 and len(copies) > docs.count() / 2
+    sizes, copies = {r[0]: r[1] for r in rows}, Counter()
+    for r in repeated.collect():
+        copies[r.doc_id] += len(r.text.split())
+    assert max(n / sizes[d] for d, n in copies.items() if d != -4) == 2 and len(copies) > docs.count() / 2
     assert mix_sources(docs.limit(0)).count() == 0
 
 
@@ -128,3 +130,26 @@ def test_few_long_documents_meet_their_targets(spark):
     for r in repeat_to_targets(docs).collect():
         words[r.source] += len(r.text.split())
     assert [words[s] for s in "abc"] == [round(t) for t in targets([9010, 8500, 7000])]
+
+
+def test_repeated_rows_are_the_blocks_drawn_for_each_shard(spark):
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"{i}.{w}" for w in range(30 + i % 50)), "abc"[i % 3], f"u{i}") for i in range(300)],
+        "doc_id long, text string, source string, `meta.url` string")
+    texts = {r.doc_id: r.text.split() for r in docs.collect()}
+    rows = repeat_to_targets(docs.repartition(3), block=16, shards=4).coalesce(1).collect()
+    uses, words, near = Counter(), Counter(), 0
+    for r, after in zip(rows, [*rows[1:], rows[0]], strict=True):
+        piece = r.text.split()
+        at = texts[r.doc_id].index(piece[0])
+        assert r["meta.url"] == f"u{r.doc_id}" and piece == texts[r.doc_id][at:at + len(piece)] and len(piece) <= 16
+        uses.update(piece)
+        words[r.source] += len(piece)
+        near += r.source != after.source
+    sizes = [sum(len(t) for i, t in texts.items() if i % 3 == k) for k in range(3)]
+    assert [words[s] for s in "abc"] == [round(t) for t in targets(sizes)]
+    assert near > len(rows) / 4  # sources alternate within a shard
+    for k in range(3):  # no word comes again before all of its source have come
+        found = [uses[w] for i, t in texts.items() if i % 3 == k for w in t]
+        assert max(found) - min(found) <= 1
+    assert sorted(rows) == sorted(repeat_to_targets(docs, block=16, shards=4).collect())
