@@ -44,14 +44,14 @@ def targets(sizes: list[int], share: float = 1.5, most: float = 2.0,
     return found
 
 
-def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...]
-          ) -> tuple[DataFrame, DataFrame, list[tuple]]:
+def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...],
+          kept: list[str] | None = None) -> tuple[DataFrame, DataFrame, list[tuple]]:
     """Documents with their place in the row of their source, without and with their columns.
 
     The first table has doc_id, text_key, size, number (of the source), source_size, target and
     start (the words before; null without words). The second has number, source_size, target,
-    size, start and row (all columns of ``docs``) for documents with words. The list has source,
-    size and target by number.
+    size, start and row (the columns ``kept`` of ``docs``, or all) for documents with words; they are
+    shuffled with it. The list has source, size and target by number.
     """
     spark = docs.sparkSession
     columns = [F.col("doc_id"), text_key(F.col("text")).alias("text_key"),
@@ -74,7 +74,8 @@ def place(docs: DataFrame, share: float, most: float, weights: tuple[int, ...]
     order = [F.col("doc_id"), F.col("text_key")]
     short = numbered(sized)
     worded = short.where("size > 0")
-    full = numbered(docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))).where("size > 0")
+    row = F.struct(*[F.col(f"`{c}`") for c in kept or docs.columns])
+    full = numbered(docs.select(*columns, row.alias("row"))).where("size > 0")
     laid = running_total(worded, "number", order, F.col("size"), "start")
     return (laid.unionByName(short.where("size = 0").withColumn("start", F.lit(None).cast("long"))),
             running_total(full, "number", order, F.col("size"), "start", narrow=worded), found)
@@ -173,7 +174,7 @@ def mix_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     shard), source, words (the text), number (of the source) and parts (see
     :func:`pack_blocks`). The other table is the first of :func:`place`.
     """
-    laid, rows, sources = place(docs.select("doc_id", "text", "source"), share, most, weights)
+    laid, rows, sources = place(docs.select("doc_id", "text", "source"), share, most, weights, ["text"])
     slots = draw_slots(docs.sparkSession, sources, most, block, shards, seed)
     # A source whose target is below its size gives the blocks that come first in its first pass.
     # The others are left out before their text is moved; one more may stay, for rounding.
@@ -184,7 +185,8 @@ def mix_blocks(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     # As many slots as the mix has blocks, which Spark takes for few and would broadcast.
     mix = pack_blocks(rows, block, taken).join(slots.hint("merge"), ["number", "block"]).select(
         "shard", "slot", "source", "words", "number", "parts")
-    return written(mix, "mixed-blocks", compression="zstd"), laid
+    # The mix is written once and kept, so it is packed more tightly than by default.
+    return written(mix, "mixed-blocks", compression="zstd", **{"parquet.compression.codec.zstd.level": "9"}), laid
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

@@ -39,7 +39,7 @@ def written(df: DataFrame, name: str, lasting: bool = False, **options: str) ->
     path = new_run_dir(df.sparkSession, f"llm/{name}")
     if _temporary and not lasting:
         _temporary[-1].append(path)
-    df.write.parquet(path, **options)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statvault.llm.draws import deal, hypergeometric, permuted
-from statvault.llm.mixture import draw_slots, mix_blocks, mix_sources, repeat_to_targets, targets
+from statvault.llm.mixture import draw_slots, mix_blocks, mix_sources, place, repeat_to_targets, targets
 from statvault.llm.sharding import shuffle_into_shards, write_shards
 
 
@@ -122,6 +122,13 @@ def test_mixed_blocks_hold_the_words(spark):
         assert n == sum(uses[w] for s in "ab" for w in texts[s, i].split())
 
 
+def test_only_kept_columns_are_moved_with_the_text(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "d e", "y")], "doc_id long, text string, source string")
+    _, rows, _ = place(docs, 1.5, 2.0, (5, 2, 1), ["text"])
+    assert rows.schema["row"].dataType.names == ["text"]
+    assert {(r.size, r.row.text) for r in rows.collect()} == {(3, "a b c"), (2, "d e")}
+
+
 def test_few_long_documents_meet_their_targets(spark):
     docs = spark.createDataFrame(
         [(i, "w " * n, s) for i, (s, n) in enumerate([("a", 9000), ("a", 10), ("b", 8000), ("b", 500), ("c", 7000)])],
