@@ -1,10 +1,12 @@
 """Results do not depend on how the inputs are partitioned."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_bag
 from statvault.operators import api, metrics, staging
-from statvault.plans import jobs
+from statvault.plans import jobs, store
+from statvault.plans.tables import Tables
 
 
 def _tables(spark, root, name):
@@ -42,3 +44,24 @@ def test_tasks_that_parse_grow_with_the_bodies(spark, sf0001, monkeypatch):
     for rows in (landed, landed.union(landed)):
         once = api.each_response_once(rows)
         assert once.rdd.getNumPartitions() >= 20 and once.count() == landed.count()
+
+
+# Jobs whose groups of parsed points grow with the landed responses.
+SIZED = {
+    "revision_summary": jobs.revision_summary,
+}
+
+
+@pytest.mark.parametrize("name", SIZED)
+def test_tasks_that_group_points_grow_with_the_bodies(spark, sf0001, monkeypatch, name):
+    t, setting, used = Tables(spark, sf0001), "spark.sql.shuffle.partitions", []
+    size, before = t.responses.agg(F.sum(F.octet_length("body"))).first()[0], spark.conf.get(setting)
+    monkeypatch.setattr(store, "BODY_BYTES", size // 20)
+
+    class Watched(store.Run):
+        def write(self, df, *args, **options):
+            used.append(int(spark.conf.get(setting)))
+            return super().write(df, *args, **options)
+
+    SIZED[name](t, Watched(spark, name)).count()
+    assert used and min(used) >= 20 and spark.conf.get(setting) == before
