@@ -48,6 +48,7 @@ def test_tasks_that_parse_grow_with_the_bodies(spark, sf0001, monkeypatch):
 
 # Jobs whose groups of parsed points grow with the landed responses.
 SIZED = {
+    "payload_drift": lambda t, run: jobs.payload_drift(t.responses, run),
     "first_published_metrics": jobs.first_published_metrics,
     "backtest_panel": jobs.backtest_panel,
     "vintage_retention": jobs.vintage_retention,
