@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_bag
-from statvault.operators import api, metrics, staging
+from statvault.operators import api, dispatch, metrics, staging
 from statvault.plans import jobs, store
 from statvault.plans.tables import Tables
 
@@ -48,6 +48,8 @@ def test_tasks_that_parse_grow_with_the_bodies(spark, sf0001, monkeypatch):
 
 # Jobs whose groups of parsed points grow with the landed responses.
 SIZED = {
+    "trace_metrics": lambda t, run: jobs.trace_metrics(t, dispatch.normalize_dispatch(
+        t.responses, t.catalog, t.manifest, t.csv_files, t.sheet_cells), run),
     "payload_drift": lambda t, run: jobs.payload_drift(t.responses, run),
     "first_published_metrics": jobs.first_published_metrics,
     "backtest_panel": jobs.backtest_panel,
