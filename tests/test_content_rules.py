@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from statvault.functions import payloads, values
@@ -12,7 +13,7 @@ from statvault.operators.status import status_columns
 from statvault.plans import jobs
 from statvault.plans.store import Run
 from statvault.plans.tables import Tables
-from statvault.sources.workbooks import decode_workbooks, unreadable_workbooks
+from statvault.sources.workbooks import CELLS_AT_ONCE, _decode_batches, decode_workbooks, unreadable_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -35,6 +36,11 @@ def test_checksum_compares_numbers_by_value(spark):
     assert len(set(different)) == len(different) and None not in different
 
 
+def test_times_in_strings_are_no_open_numbers(spark):
+    found = spark.createDataFrame([(b,) for b in ('{"t":"12:30:00.123"}', '{"t":"1","n":17}', '{"t" : 1.5}', "[0, 2e1]")], "b string")
+    assert [r.x for r in found.select(F.col("b").rlike(payloads._OPEN_NUMBER).alias("x")).collect()] == [False, False, True, True]
+
+
 def test_strings_never_equal_numbers(spark):
     bodies = ["1", "1.5", '"1"', '"\\u00011"', '"\\u000115e-1"', '"\\u0001\\u000115e-1"', "15"]
     assert len(set(checksums(spark, [f'{{"a":{b}}}' for b in bodies]))) == len(bodies)
@@ -127,3 +133,11 @@ def test_workbook_dates_and_broken_files(spark):
         ("good", 0): "2024-01-01 00:00:00", ("good", 1): "45292", ("good", 2): "2024-01-01 12:00:00",
         ("plain", 0): "2028-01-02 00:00:00", ("plain", 1): "45292", ("plain", 2): "45292.5"}
     assert {r.file_path for r in unreadable_workbooks(files).collect()} == {"cut", "page", "none"}
+
+
+def test_small_workbooks_share_a_batch():
+    # Made-up files that are no workbooks: each gives one row, with its problem.
+    files = pa.record_batch({"file_path": [f"{i}.xlsx" for i in range(30)], "content": [b"x"] * 29 + [None]})
+    found = list(_decode_batches(iter([files, files])))
+    assert [b.num_rows for b in found] == [60] and found[0].num_rows < CELLS_AT_ONCE
+    assert None not in found[0]["problem"].to_pylist()
