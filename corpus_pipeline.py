@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token ids in training order; returns where each record is."""
-    return training_order.order_corpus(docs)
+    return training_order.order_corpus(docs, passes=4)
 
 
 STAGES = [

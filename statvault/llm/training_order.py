@@ -13,6 +13,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from statvault.llm.tables import written
+from statvault.llm.tables import shuffles_removed, written
 from statvault.llm.words import mix
 from statvault.session import new_run_dir
 
@@ -134,13 +135,18 @@ def places(index: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndarr
 
 
 def write_training_order(docs: DataFrame, path: str, ranks_path: str | None = None,
-                         length: int = 2048, shard_records: int = 8192, key: int = 1) -> DataFrame:
+                         length: int = 2048, shard_records: int = 8192, key: int = 1,
+                         passes: int = 1) -> DataFrame:
     """Write ``docs`` (doc_id, text) as shards of token ids below ``path``, a new folder.
 
     A record is ``length`` 16-bit ids and RECORD_END; shard ``i`` (part-<i>) has the places from
     ``i * shard_records`` on. Returns one row for each record: place, shard, offset (in bytes) and
     doc_ids, the documents in it. Null and empty texts have no tokens and are left out; rows
     that repeat are written as often. The order depends on ``key`` and the sequences alone.
+
+    The shards are written in ``passes``, each with an equal part of them. More passes read the
+    sequences more often, but only one part at a time is on disk as shuffled data. Each pass after
+    the first may leave an empty file beside shard 0.
     """
     spark = docs.sparkSession
     with open(ranks_path or default_ranks(), "rb") as file:
@@ -163,9 +169,11 @@ def write_training_order(docs: DataFrame, path: str, ranks_path: str | None = No
             yield pa.RecordBatch.from_arrays([pa.array(found), *batch.columns[1:]],
                                              ["place", *batch.schema.names[1:]])
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch], first: int, end: int) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)  # ids travel compressed
         for batch in place(batches):
+            at = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array((at >= first) & (at < end)))
             small = [codec.compress(x.as_buffer(), asbytes=True) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())],
                                              ["place", "ids"])
@@ -180,11 +188,16 @@ def write_training_order(docs: DataFrame, path: str, ranks_path: str | None = No
                              ).join(first, "file")
     number = (F.col("first") + F.col("row")).alias("number")
     shard = F.floor(F.col("place") / shard_records).cast("int")
-    (numbered.select(number, "tokens").mapInArrow(compress, "place long, ids binary")
-     .repartitionById(max(1, -(-total // shard_records)), shard).sortWithinPartitions("place")
-     .select("ids").mapInArrow(restore, "ids binary")
-     .select(F.col("ids").cast("string").alias("value"))  # the writer copies the bytes as they are
-     .write.option("lineSep", RECORD_END).text(f"{path}/shards"))
+    shards = max(1, -(-total // shard_records))
+    each = -(-shards // passes) * shard_records
+    with shuffles_removed(spark):
+        for first_place in range(0, max(1, total), each):
+            part = partial(compress, first=first_place, end=first_place + each)
+            (numbered.select(number, "tokens").mapInArrow(part, "place long, ids binary")
+             .repartitionById(shards, shard).sortWithinPartitions("place")
+             .select("ids").mapInArrow(restore, "ids binary")
+             .select(F.col("ids").cast("string").alias("value"))  # the writer copies the bytes as they are
+             .write.mode("append").option("lineSep", RECORD_END).text(f"{path}/shards"))
     return numbered.select(number, "doc_ids").mapInArrow(place, "place long, doc_ids array<long>").select(
         "place", shard.alias("shard"),
         ((F.col("place") % shard_records) * (2 * length + len(RECORD_END))).alias("offset"), "doc_ids")
